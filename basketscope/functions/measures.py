@@ -4,8 +4,8 @@ Measures arrive as text.  A cell counts as a number only when, with
 surrounding white space removed, it is a finite decimal number with an
 optional sign, decimal point and exponent.  Everything else (NULL,
 empty text, 'n/a', 'NaN', 'inf', stray words) becomes NULL.  The check
-is a regular expression evaluated inside the JVM, followed by a
-``try_cast``, so parsing stays in whole-stage code generation.
+is a regular expression evaluated inside the JVM, followed by a cast
+of the matching text, so parsing stays in whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -39,9 +39,11 @@ def is_number_text(col: Column | str) -> Column:
 def parse_measure(col: Column | str) -> Column:
     """Measure text to double; unreadable or non-finite text gives NULL."""
     t = strip_edges(col)
-    value = t.try_cast("double")
-    finite = F.abs(value) < F.lit(float("inf"))
-    return F.when(t.rlike(NUMBER_PATTERN) & finite, value)
+    # Only text that matched the pattern reaches the cast, so the cast
+    # cannot fail; a number too large for a double becomes infinite and
+    # is dropped by the finiteness test.
+    value = F.when(t.rlike(NUMBER_PATTERN), t).cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def readability(col: Column | str) -> Column:

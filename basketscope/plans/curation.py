@@ -24,6 +24,7 @@ from basketscope.functions.measures import normalise_area_code, parse_measure, s
 from basketscope.functions.months import Period
 from basketscope.operators.latest import latest_per_key
 from basketscope.sources import tables
+from basketscope.sources.workspace import new_work_dir
 
 RAW_COLUMNS = [f.name for f in model.RAW_SALES_SCHEMA.fields]
 
@@ -156,20 +157,28 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
-def curate_monthly_sales_job(spark: SparkSession, directory: str, out_path: str) -> DataFrame:
+def curate_monthly_sales_job(spark: SparkSession, directory: str, out_path: str | None = None) -> DataFrame:
     """Curate both levels from ``directory``, write the table partitioned by level and month, read it back."""
+    out_path = out_path or new_work_dir(spark, "curate_monthly_sales")
     write_partitioned(read_current(spark, directory), out_path, ["area_level", "month"])
     return spark.read.parquet(out_path).select(*model.CURRENT_COLUMNS)
 
 
-def sales_long_job(spark: SparkSession, directory: str, out_path: str) -> DataFrame:
+def sales_long_job(spark: SparkSession, directory: str, out_path: str | None = None) -> DataFrame:
     """Write the long table partitioned by month and read it back."""
+    out_path = out_path or new_work_dir(spark, "sales_long")
     write_partitioned(sales_long(read_current(spark, directory)), out_path, ["month"])
     return spark.read.parquet(out_path).select(*model.LONG_COLUMNS)
 
 
-def load_area_lookup_job(spark: SparkSession, directory: str, out_path: str) -> DataFrame:
+def load_area_lookup_job(spark: SparkSession, directory: str, out_path: str | None = None) -> DataFrame:
     """Check and clean the lookup from ``directory``, write it, read it back."""
     clean = load_area_lookup(tables.read_area_lookup(spark, directory))
+    out_path = out_path or new_work_dir(spark, "load_area_lookup")
     clean.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def union_area_levels_job(spark: SparkSession, directory: str) -> DataFrame:
+    """Raw rows of both levels from ``directory`` stacked and tagged by level."""
+    return union_area_levels(tables.read_small(spark, directory), tables.read_mid(spark, directory))
