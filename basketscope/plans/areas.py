@@ -365,3 +365,182 @@ def district_prefix_areas_job(spark, directory, prefix="Ash"):
 
 def approx_area_weight_quantiles_job(spark, directory):
     return approx_area_weight_quantiles(curation.read_long(spark, directory))
+
+
+# -- reference SQL (DuckDB), for the default parameters ---------------------------
+
+_CTES = curation.CURRENT_ROWS_CTES
+_SMALL = "SELECT * FROM long_rows WHERE area_level = 'small'"
+_MID = "SELECT * FROM long_rows WHERE area_level = 'mid'"
+_IN_PERIOD = "month >= DATE '2022-01-01' AND month < DATE '2022-04-01'"
+
+ROLLING_THREE_MONTH_TOTALS_SQL = f"""
+WITH {_CTES}, s AS ({_SMALL})
+SELECT a.area_id, a.category, a.month, sum(b.weight) AS rolling_weight, CAST(count(*) AS INTEGER) AS months_in_window
+FROM s a JOIN s b ON b.area_id = a.area_id AND b.category = a.category
+                 AND b.month <= a.month AND b.month >= CAST(a.month - INTERVAL 2 MONTH AS DATE)
+GROUP BY a.area_id, a.category, a.month
+"""
+
+AREA_MONTH_OVER_MONTH_SQL = f"""
+WITH {_CTES}, s AS ({_SMALL})
+SELECT a.area_id, a.category, a.month, a.weight, p.weight AS prev_weight, a.weight - p.weight AS change,
+       CASE WHEN p.weight <> 0 THEN 100 * (a.weight - p.weight) / p.weight END AS pct_change
+FROM s a LEFT JOIN s p ON p.area_id = a.area_id AND p.category = a.category
+                      AND p.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+AREA_TREND_SLOPE_SQL = f"""
+WITH {_CTES}, s AS (SELECT *, CAST(date_diff('month', DATE '2021-01-01', month) AS DOUBLE) AS t FROM ({_SMALL}))
+SELECT area_id, category, regr_slope(weight, t) AS slope, CAST(count(*) AS INTEGER) AS n_months, avg(weight) AS mean_weight
+FROM s GROUP BY area_id, category HAVING count(*) >= 2
+"""
+
+WEIGHT_PER_TRANSACTION_SQL = f"""
+WITH {_CTES},
+t AS (
+    SELECT area_level, area_id, month, num_transactions,
+           CASE WHEN coalesce({", ".join(model.MEASURE_COLUMNS)}) IS NOT NULL
+                THEN {" + ".join(f"coalesce({c}, 0)" for c in model.MEASURE_COLUMNS)} END AS total_weight
+    FROM current_rows
+)
+SELECT area_level, area_id, month, total_weight, num_transactions,
+       CASE WHEN num_transactions <> 0 THEN total_weight / num_transactions END AS weight_per_transaction
+FROM t
+"""
+
+CATEGORY_MIX_PER_AREA_SQL = f"""
+WITH {_CTES},
+t AS (SELECT area_id, category, sum(weight) AS total_weight FROM ({_SMALL}) GROUP BY area_id, category),
+a AS (SELECT area_id, sum(total_weight) AS area_total FROM t GROUP BY area_id)
+SELECT t.area_id, t.category, t.total_weight, t.total_weight / a.area_total AS share
+FROM t JOIN a USING (area_id) WHERE a.area_total <> 0
+"""
+
+AREA_OUTLIERS_SQL = f"""
+WITH {_CTES},
+st AS (SELECT area_level, category, month, avg(weight) AS m, stddev_pop(weight) AS sd FROM long_rows GROUP BY 1, 2, 3)
+SELECT l.area_level, l.area_id, l.category, l.month, l.weight, (l.weight - st.m) / st.sd AS z_score
+FROM long_rows l JOIN st USING (area_level, category, month)
+WHERE st.sd > 0 AND abs(l.weight - st.m) > 3 * st.sd
+"""
+
+AREA_BEST_MONTH_SQL = f"""
+WITH {_CTES},
+mx AS (SELECT area_level, area_id, category, max(weight) AS max_weight FROM long_rows GROUP BY 1, 2, 3)
+SELECT l.area_level, l.area_id, l.category, mx.max_weight, min(l.month) AS best_month, count(*) AS months_at_max
+FROM long_rows l JOIN mx USING (area_level, area_id, category)
+WHERE l.weight = mx.max_weight
+GROUP BY l.area_level, l.area_id, l.category, mx.max_weight
+"""
+
+CATEGORY_MAX_SQL = f"""
+WITH {_CTES}
+SELECT area_level, category, max(weight) AS max_weight FROM long_rows GROUP BY area_level, category
+"""
+
+ROWS_AT_CATEGORY_MAX_SQL = f"""
+WITH {_CTES},
+mx AS (SELECT area_level, category, max(weight) AS w FROM long_rows GROUP BY area_level, category)
+SELECT l.area_level, l.category, l.area_id, l.month, l.weight
+FROM long_rows l JOIN mx ON mx.area_level = l.area_level AND mx.category = l.category AND l.weight = mx.w
+"""
+
+TOP_TWO_VALUES_SQL = f"""
+WITH {_CTES},
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY category ORDER BY weight DESC) AS INTEGER) AS value_rank FROM ({_MID}))
+SELECT category, value_rank, area_id, month, weight FROM r WHERE value_rank <= 2
+"""
+
+VALUE_FREQUENCY_SQL = f"""
+WITH {_CTES}
+SELECT category, weight, count(*) AS row_count FROM ({_SMALL})
+GROUP BY category, weight ORDER BY row_count DESC, weight ASC, category ASC
+"""
+
+AREAS_BY_WEIGHT_SQL = f"""
+WITH {_CTES}
+SELECT area_id, weight, row_number() OVER (ORDER BY weight DESC, area_id ASC) AS position
+FROM ({_SMALL}) WHERE month = DATE '2022-01-01' AND category = 'eggs'
+"""
+
+TOP_K_AREAS_PER_CATEGORY_SQL = f"""
+WITH {_CTES},
+t AS (SELECT category, area_id, sum(weight) AS total_weight FROM ({_SMALL}) WHERE {_IN_PERIOD} GROUP BY 1, 2)
+SELECT * FROM (
+    SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY round(total_weight, 6) DESC) AS INTEGER) AS area_rank FROM t)
+WHERE area_rank <= 10
+"""
+
+DISTRICT_MAX_SQL = f"""
+WITH {_CTES},
+m AS (
+    SELECT category, max(weight) AS max_weight FROM ({_SMALL})
+    WHERE {_IN_PERIOD} AND area_id IN (
+        SELECT lsoa11cd FROM area_lookup WHERE starts_with({curation.sql_trim('lad15nm')}, 'Ash'))
+    GROUP BY category
+)
+SELECT c.category, coalesce(m.max_weight, 0.0) AS max_weight
+FROM (VALUES {", ".join(f"('{c}')" for c in model.CATEGORIES)}) AS c(category) LEFT JOIN m USING (category)
+"""
+
+_MID_PERIOD = f"SELECT * FROM current_rows WHERE area_level = 'mid' AND {_IN_PERIOD}"
+
+UNCHANGED_AREAS_SQL = f"""
+WITH {_CTES}
+SELECT area_id, min(f_eggs_weight) AS f_eggs_weight, min(f_fruit_veg_weight) AS f_fruit_veg_weight,
+       min(f_grains_weight) AS f_grains_weight
+FROM ({_MID_PERIOD}) GROUP BY area_id
+HAVING count(*) = 3 AND count(f_eggs_weight) = 3 AND count(f_fruit_veg_weight) = 3 AND count(f_grains_weight) = 3
+   AND min(f_eggs_weight) = max(f_eggs_weight) AND min(f_fruit_veg_weight) = max(f_fruit_veg_weight)
+   AND min(f_grains_weight) = max(f_grains_weight)
+"""
+
+_SIDE = ", ".join(
+    f"max({model.measure_column(c)}) FILTER (WHERE month = DATE '2022-0{i}-01') AS {c}_m{i}"
+    for c in model.DEFAULT_CATEGORIES
+    for i in (1, 2, 3)
+)
+MONTHS_SIDE_BY_SIDE_SQL = f"""
+WITH {_CTES}
+SELECT area_id, {_SIDE} FROM ({_MID_PERIOD}) GROUP BY area_id HAVING count(*) = 3
+"""
+
+CHILDREN_OF_AREA_SQL = f"""
+WITH {_CTES},
+pairs AS (SELECT DISTINCT msoa11cd AS mid_id, lsoa11cd AS small_id FROM area_lookup),
+s AS (SELECT area_id, weight FROM ({_SMALL}) WHERE month = DATE '2022-01-01' AND category = 'eggs'),
+m AS (SELECT area_id, weight FROM ({_MID}) WHERE month = DATE '2022-01-01' AND category = 'eggs')
+SELECT p.mid_id, p.small_id, s.weight AS small_weight, m.weight AS mid_weight
+FROM pairs p JOIN s ON s.area_id = p.small_id LEFT JOIN m ON m.area_id = p.mid_id
+"""
+
+LEVEL_RECONCILIATION_SQL = f"""
+WITH {_CTES},
+pairs AS (SELECT DISTINCT msoa11cd AS mid_id, lsoa11cd AS small_id FROM area_lookup),
+child AS (
+    SELECT p.mid_id, s.month, s.category, sum(s.weight) AS child_total
+    FROM ({_SMALL}) s JOIN pairs p ON p.small_id = s.area_id GROUP BY 1, 2, 3
+),
+own AS (
+    SELECT area_id AS mid_id, month, category, weight AS mid_weight FROM ({_MID})
+    WHERE area_id IN (SELECT mid_id FROM pairs)
+)
+SELECT coalesce(c.mid_id, o.mid_id) AS mid_id, coalesce(c.month, o.month) AS month,
+       coalesce(c.category, o.category) AS category, c.child_total, o.mid_weight,
+       round(o.mid_weight - c.child_total, 6) AS difference
+FROM child c FULL JOIN own o ON o.mid_id = c.mid_id AND o.month = c.month AND o.category = c.category
+"""
+
+MID_AREA_CHILDREN_SQL = """
+SELECT msoa11cd AS mid_id, count(DISTINCT lsoa11cd) AS small_areas, count(DISTINCT lad15cd) AS districts
+FROM area_lookup GROUP BY msoa11cd
+"""
+
+DISTRICT_PREFIX_AREAS_SQL = f"""
+WITH m AS (SELECT *, {curation.sql_trim('lad15nm')} AS name FROM area_lookup WHERE starts_with({curation.sql_trim('lad15nm')}, 'Ash'))
+SELECT area_level, area_id, min(name) AS district_name FROM (
+    SELECT 'small' AS area_level, lsoa11cd AS area_id, name FROM m
+    UNION ALL SELECT 'mid', msoa11cd, name FROM m)
+GROUP BY area_level, area_id
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketscope import model
-from basketscope.functions.measures import normalise_area_code, parse_measure, strip_edges
+from basketscope.functions.measures import NUMBER_PATTERN, normalise_area_code, parse_measure, strip_edges
 from basketscope.functions.months import Period
 from basketscope.operators.latest import latest_per_key
 from basketscope.sources import tables
@@ -182,3 +182,76 @@ def load_area_lookup_job(spark: SparkSession, directory: str, out_path: str | No
 def union_area_levels_job(spark: SparkSession, directory: str) -> DataFrame:
     """Raw rows of both levels from ``directory`` stacked and tagged by level."""
     return union_area_levels(tables.read_small(spark, directory), tables.read_mid(spark, directory))
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+#
+# The same results stated in DuckDB SQL over the tables registered as views
+# under their names, used to check the jobs.  CURRENT_ROWS_CTES defines the
+# common table expressions ``current_rows`` and ``long_rows``; the query
+# constants of the other modules build on it.
+
+def sql_trim(expr: str) -> str:
+    """DuckDB: remove surrounding white space."""
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def sql_parse(expr: str) -> str:
+    """DuckDB: measure text to double, NULL unless a finite decimal number."""
+    t = sql_trim(expr)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+        f"THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+_PARSED = ",\n           ".join(f"{sql_parse(c)} AS {c}" for c in model.MEASURE_COLUMNS)
+_CATEGORY_ALIASES = ", ".join(f"{model.measure_column(c)} AS {c}" for c in model.CATEGORIES)
+
+CURRENT_ROWS_CTES = f"""
+tagged AS (
+    SELECT 'small' AS area_level, * FROM grocery_small
+    UNION ALL BY NAME
+    SELECT 'mid' AS area_level, * FROM grocery_mid
+),
+ranked AS (
+    SELECT *, upper({sql_trim('area_id')}) AS norm_area_id,
+           row_number() OVER (PARTITION BY area_level, upper({sql_trim('area_id')}), month
+                              ORDER BY loaded_at DESC, delivery_id DESC, area_id DESC) AS rn
+    FROM tagged
+),
+current_rows AS (
+    SELECT area_level, norm_area_id AS area_id, month, lad15cd,
+           {_PARSED},
+           num_transactions, area_sq_km, representativeness, num_customers, delivery_id,
+           timezone('UTC', loaded_at) AS loaded_at
+    FROM ranked WHERE rn = 1
+),
+long_rows AS (
+    SELECT area_level, area_id, month, lad15cd, category, weight
+    FROM (UNPIVOT (SELECT area_level, area_id, month, lad15cd, {_CATEGORY_ALIASES} FROM current_rows)
+          ON {", ".join(model.CATEGORIES)} INTO NAME category VALUE weight)
+    WHERE weight IS NOT NULL
+)"""
+
+CURATE_MONTHLY_SALES_SQL = f"""
+WITH {CURRENT_ROWS_CTES}
+SELECT {", ".join(model.CURRENT_COLUMNS)} FROM current_rows
+"""
+
+SALES_LONG_SQL = f"""
+WITH {CURRENT_ROWS_CTES}
+SELECT area_level, area_id, month, category, weight FROM long_rows
+"""
+
+UNION_AREA_LEVELS_SQL = f"""
+SELECT area_level, area_id, month, delivery_id, timezone('UTC', loaded_at) AS loaded_at, lad15cd,
+       {", ".join(model.MEASURE_COLUMNS)}, num_transactions, num_customers, area_sq_km, representativeness
+FROM (SELECT 'small' AS area_level, * FROM grocery_small UNION ALL BY NAME SELECT 'mid' AS area_level, * FROM grocery_mid)
+"""
+
+LOAD_AREA_LOOKUP_SQL = f"""
+SELECT DISTINCT lsoa11cd AS small_id, msoa11cd AS mid_id, {sql_trim('lsoa11nm')} AS small_name,
+       {sql_trim('msoa11nm')} AS mid_name, lad15cd AS district_code, {sql_trim('lad15nm')} AS district_name
+FROM area_lookup
+"""

@@ -216,3 +216,114 @@ def year_over_year_category_job(spark, directory):
 
 def approx_distinct_active_areas_job(spark, directory):
     return approx_distinct_active_areas(curation.read_level_current(spark, directory, model.SMALL))
+
+
+# -- reference SQL (DuckDB), for the default parameters ---------------------------
+
+_CTES = curation.CURRENT_ROWS_CTES
+_D = "SELECT lad15cd AS district_code, area_id, month, category, weight FROM long_rows WHERE area_level = 'small'"
+_IN_PERIOD = "month >= DATE '2022-01-01' AND month < DATE '2022-04-01'"
+_TREND = """
+       round(t.total_weight, 6) - round(p.total_weight, 6) AS delta,
+       CASE WHEN round(t.total_weight, 6) - round(p.total_weight, 6) > 0 THEN 'increase'
+            WHEN round(t.total_weight, 6) - round(p.total_weight, 6) < 0 THEN 'decrease'
+            WHEN round(t.total_weight, 6) - round(p.total_weight, 6) = 0 THEN 'flat' END AS direction"""
+
+DISTRICT_MONTHLY_TOTALS_SQL = f"""
+WITH {_CTES}
+SELECT district_code, month, category, sum(weight) AS total_weight, count(DISTINCT area_id) AS reporting_areas
+FROM ({_D}) GROUP BY 1, 2, 3
+"""
+
+DISTRICT_CATEGORY_TREND_SQL = f"""
+WITH {_CTES},
+tot AS (SELECT district_code, category, month, sum(weight) AS total_weight FROM ({_D}) GROUP BY 1, 2, 3)
+SELECT t.district_code, t.category, t.month, t.total_weight, {_TREND}
+FROM tot t LEFT JOIN tot p ON p.district_code = t.district_code AND p.category = t.category
+                          AND p.month = CAST(t.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+DISTRICT_TOP_K_AREAS_SQL = f"""
+WITH {_CTES},
+t AS (SELECT district_code, category, area_id, sum(weight) AS total_weight FROM ({_D}) WHERE {_IN_PERIOD} GROUP BY 1, 2, 3)
+SELECT * FROM (
+    SELECT *, CAST(rank() OVER (PARTITION BY district_code, category ORDER BY round(total_weight, 6) DESC) AS INTEGER)
+           AS area_rank FROM t)
+WHERE area_rank <= 3
+"""
+
+HIERARCHY_ROLLUP_SQL = f"""
+WITH {_CTES},
+parents AS (SELECT DISTINCT lsoa11cd, msoa11cd FROM area_lookup),
+r AS (
+    SELECT d.category, d.district_code, p.msoa11cd AS mid_id, d.area_id AS small_id, d.weight
+    FROM ({_D}) d LEFT JOIN parents p ON p.lsoa11cd = d.area_id WHERE d.{_IN_PERIOD}
+)
+SELECT 'small' AS grouping_level, category, district_code, mid_id, small_id, sum(weight) AS total_weight
+FROM r GROUP BY category, district_code, mid_id, small_id
+UNION ALL
+SELECT 'mid', category, district_code, mid_id, NULL, sum(weight) FROM r GROUP BY category, district_code, mid_id
+UNION ALL
+SELECT 'district', category, district_code, NULL, NULL, sum(weight) FROM r GROUP BY category, district_code
+UNION ALL
+SELECT 'all', category, NULL, NULL, NULL, sum(weight) FROM r GROUP BY category
+"""
+
+CATEGORY_SHARE_BY_DISTRICT_SQL = f"""
+WITH {_CTES},
+t AS (SELECT district_code, category, sum(weight) AS total_weight FROM ({_D}) WHERE {_IN_PERIOD} GROUP BY 1, 2),
+a AS (SELECT district_code, sum(total_weight) AS s FROM t GROUP BY 1)
+SELECT t.district_code, t.category, t.total_weight, CASE WHEN a.s <> 0 THEN t.total_weight / a.s END AS share
+FROM t JOIN a USING (district_code)
+"""
+
+REGION_CATEGORY_TOTALS_SQL = f"""
+WITH {_CTES}
+SELECT r.region_name, d.month, d.category, sum(d.weight) AS total_weight
+FROM ({_D}) d JOIN districts r ON r.lad15cd = d.district_code
+GROUP BY r.region_name, d.month, d.category
+"""
+
+DISTRICT_PER_CAPITA_SQL = f"""
+WITH {_CTES},
+t AS (SELECT district_code, category, sum(weight) AS w FROM ({_D}) WHERE {_IN_PERIOD} GROUP BY 1, 2),
+grid AS (
+    SELECT d.lad15cd, d.lad15nm, d.resident_population, c.category
+    FROM districts d, (VALUES {", ".join(f"('{c}')" for c in model.CATEGORIES)}) AS c(category)
+)
+SELECT g.lad15cd AS district_code, g.lad15nm AS district_name, g.category, coalesce(t.w, 0.0) AS total_weight,
+       coalesce(t.w, 0.0) / g.resident_population AS weight_per_resident
+FROM grid g LEFT JOIN t ON t.district_code = g.lad15cd AND t.category = g.category
+"""
+
+DISTRICT_RANK_BY_CATEGORY_SQL = f"""
+WITH {_CTES},
+t AS (SELECT category, district_code, sum(weight) AS total_weight FROM ({_D}) WHERE {_IN_PERIOD} GROUP BY 1, 2)
+SELECT category, district_code, total_weight,
+       CAST(rank() OVER (PARTITION BY category ORDER BY round(total_weight, 6) DESC) AS INTEGER) AS district_rank
+FROM t
+"""
+
+DISTRICT_CATEGORY_PEAK_MONTH_SQL = f"""
+WITH {_CTES},
+t AS (SELECT district_code, category, month, sum(weight) AS total_weight FROM ({_D}) GROUP BY 1, 2, 3)
+SELECT district_code, category, month, total_weight FROM (
+    SELECT *, rank() OVER (PARTITION BY district_code, category ORDER BY round(total_weight, 6) DESC) AS r FROM t)
+WHERE r = 1
+"""
+
+CATEGORY_SEASONALITY_SQL = f"""
+WITH {_CTES},
+t AS (SELECT category, month, sum(weight) AS total_weight FROM ({_D}) GROUP BY 1, 2),
+o AS (SELECT category, avg(total_weight) AS m FROM t GROUP BY 1)
+SELECT t.category, CAST(month(t.month) AS INTEGER) AS month_of_year, avg(t.total_weight) / o.m AS seasonal_index
+FROM t JOIN o USING (category) GROUP BY t.category, month(t.month), o.m
+"""
+
+YEAR_OVER_YEAR_CATEGORY_SQL = f"""
+WITH {_CTES},
+t AS (SELECT category, month, sum(weight) AS total_weight FROM ({_D}) GROUP BY 1, 2)
+SELECT a.category, a.month, a.total_weight, b.total_weight AS prior_year_weight,
+       CASE WHEN b.total_weight <> 0 THEN 100 * (a.total_weight - b.total_weight) / b.total_weight END AS pct_change
+FROM t a JOIN t b ON b.category = a.category AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+"""

@@ -299,3 +299,169 @@ def restatement_changes_job(spark, directory):
     return restatement_changes(
         tables.read_small(spark, directory), tables.read_mid(spark, directory), tables.read_deliveries(spark, directory)
     )
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+
+_CTES = curation.CURRENT_ROWS_CTES
+_TRIM = curation.sql_trim
+_RAW_TAGGED = "(SELECT 'small' AS area_level, * FROM grocery_small UNION ALL BY NAME SELECT 'mid' AS area_level, * FROM grocery_mid)"
+_MEASURE_LIST = ", ".join(model.MEASURE_COLUMNS)
+_CODES = """
+codes AS (
+    SELECT DISTINCT 'small' AS area_level, lsoa11cd AS area_id FROM area_lookup
+    UNION SELECT DISTINCT 'mid' AS area_level, msoa11cd AS area_id FROM area_lookup
+)"""
+
+QUARANTINE_MEASURE_TEXT_SQL = f"""
+SELECT area_level, area_id, month, delivery_id, timezone('UTC', loaded_at) AS loaded_at, column_name, raw_value
+FROM (UNPIVOT {_RAW_TAGGED} ON {_MEASURE_LIST} INTO NAME column_name VALUE raw_value)
+WHERE raw_value IS NOT NULL AND ({curation.sql_parse('raw_value')}) IS NULL
+"""
+
+DELIVERY_COLUMN_PROFILE_SQL = f"""
+WITH raw AS (
+    SELECT delivery_id, {_MEASURE_LIST} FROM grocery_small
+    UNION ALL SELECT delivery_id, {_MEASURE_LIST} FROM grocery_mid
+),
+unpivoted AS (SELECT * FROM raw UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN ({_MEASURE_LIST}))),
+cells AS (SELECT delivery_id, column_name, raw_value, {curation.sql_parse('raw_value')} AS value FROM unpivoted)
+SELECT delivery_id, column_name, count(*) AS raw_rows,
+       count(*) FILTER (WHERE raw_value IS NULL) AS null_cells,
+       count(*) FILTER (WHERE raw_value IS NOT NULL AND value IS NULL) AS unreadable_cells,
+       count(*) FILTER (WHERE value = 0) AS zero_cells,
+       min(value) AS min_weight, max(value) AS max_weight
+FROM cells GROUP BY delivery_id, column_name
+"""
+
+DELIVERY_COMPLETENESS_SQL = f"""
+WITH raw AS (
+    SELECT 'lsoa' AS area_level, * FROM grocery_small UNION ALL BY NAME SELECT 'msoa' AS area_level, * FROM grocery_mid
+),
+codes AS (
+    SELECT DISTINCT 'lsoa' AS area_level, lsoa11cd AS code FROM area_lookup
+    UNION SELECT DISTINCT 'msoa' AS area_level, msoa11cd AS code FROM area_lookup
+),
+row_counts AS (
+    SELECT delivery_id, area_level, count(*) AS raw_rows FROM raw GROUP BY delivery_id, area_level
+),
+distinct_rows AS (
+    SELECT delivery_id, area_level, count(*) AS n FROM (SELECT DISTINCT * FROM raw) GROUP BY delivery_id, area_level
+),
+areas AS (
+    SELECT DISTINCT delivery_id, area_level, upper({_TRIM('area_id')}) AS code FROM raw
+),
+area_counts AS (
+    SELECT a.delivery_id, a.area_level, count(*) AS distinct_areas,
+           count(*) FILTER (WHERE c.code IS NULL) AS unknown_areas,
+           count(c.code) AS known_areas
+    FROM areas a LEFT JOIN codes c ON c.area_level = a.area_level AND c.code = a.code
+    GROUP BY a.delivery_id, a.area_level
+),
+level_sizes AS (SELECT area_level, count(*) AS n_codes FROM codes GROUP BY area_level)
+SELECT d.delivery_id, d.file_name, d.area_level, d.month, d.delivery_seq,
+       coalesce(r.raw_rows, 0) AS raw_rows, coalesce(a.distinct_areas, 0) AS distinct_areas,
+       coalesce(r.raw_rows - x.n, 0) AS duplicate_rows, coalesce(a.unknown_areas, 0) AS unknown_areas,
+       coalesce(s.n_codes, 0) - coalesce(a.known_areas, 0) AS missing_areas
+FROM deliveries d
+LEFT JOIN row_counts r ON r.delivery_id = d.delivery_id AND r.area_level = d.area_level
+LEFT JOIN distinct_rows x ON x.delivery_id = d.delivery_id AND x.area_level = d.area_level
+LEFT JOIN area_counts a ON a.delivery_id = d.delivery_id AND a.area_level = d.area_level
+LEFT JOIN level_sizes s ON s.area_level = d.area_level
+"""
+
+HIERARCHY_CONFLICTS_SQL = """
+SELECT * FROM (
+    SELECT 'small' AS code_level, lsoa11cd AS code, 'mid' AS parent_level, count(DISTINCT msoa11cd) AS parent_count
+    FROM area_lookup GROUP BY lsoa11cd
+    UNION ALL
+    SELECT 'small', lsoa11cd, 'district', count(DISTINCT lad15cd) FROM area_lookup GROUP BY lsoa11cd
+    UNION ALL
+    SELECT 'mid', msoa11cd, 'district', count(DISTINCT lad15cd) FROM area_lookup GROUP BY msoa11cd
+) WHERE parent_count > 1
+"""
+
+UNKNOWN_AREAS_SQL = f"""
+WITH {_CTES}, {_CODES}
+SELECT area_level, area_id, min(month) AS first_month, max(month) AS last_month, count(*) AS months_present
+FROM current_rows c
+WHERE NOT EXISTS (SELECT 1 FROM codes k WHERE k.area_level = c.area_level AND k.area_id = c.area_id)
+GROUP BY area_level, area_id
+"""
+
+SILENT_AREAS_SQL = f"""
+WITH {_CTES}, {_CODES}
+SELECT area_level, area_id FROM codes k
+WHERE NOT EXISTS (SELECT 1 FROM current_rows c WHERE c.area_level = k.area_level AND c.area_id = k.area_id)
+"""
+
+AREA_LIFECYCLE_SQL = f"""
+WITH {_CTES}, {_CODES},
+presence AS (
+    SELECT area_level, area_id, min(month) AS first_month, max(month) AS last_month, count(*) AS months_present
+    FROM current_rows GROUP BY area_level, area_id
+)
+SELECT p.area_level, p.area_id, first_month, last_month, CAST(months_present AS INTEGER) AS months_present,
+       CAST(date_diff('month', first_month, last_month) + 1 - months_present AS INTEGER) AS missing_months,
+       k.area_id IS NOT NULL AS in_lookup
+FROM presence p LEFT JOIN codes k ON k.area_level = p.area_level AND k.area_id = p.area_id
+"""
+
+MISSING_AREA_MONTHS_SQL = f"""
+WITH {_CTES},
+spans AS (SELECT area_level, area_id, min(month) AS first_month, max(month) AS last_month FROM current_rows GROUP BY 1, 2),
+calendar AS (
+    SELECT area_level, area_id, CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM spans
+)
+SELECT c.area_level, c.area_id, c.month FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM current_rows r WHERE r.area_level = c.area_level AND r.area_id = c.area_id
+                  AND r.month = c.month)
+"""
+
+DISTRICT_NAME_MISMATCHES_SQL = f"""
+WITH pairs AS (SELECT lad15cd, lad15nm, count(*) AS lookup_rows FROM area_lookup GROUP BY lad15cd, lad15nm)
+SELECT p.lad15cd AS district_code, p.lad15nm AS lookup_name, d.lad15nm AS reference_name,
+       CASE WHEN d.lad15cd IS NULL THEN 'unknown code'
+            WHEN p.lad15nm IS NULL THEN 'missing'
+            WHEN {_TRIM('p.lad15nm')} = {_TRIM('d.lad15nm')} THEN 'white space'
+            WHEN lower({_TRIM('p.lad15nm')}) = lower({_TRIM('d.lad15nm')}) THEN 'case'
+            ELSE 'other' END AS issue,
+       p.lookup_rows
+FROM pairs p LEFT JOIN districts d ON d.lad15cd = p.lad15cd
+WHERE d.lad15cd IS NULL OR p.lad15nm IS DISTINCT FROM d.lad15nm
+"""
+
+_PARSED_RAW = ", ".join(f"{curation.sql_parse(c)} AS {c}" for c in model.MEASURE_COLUMNS)
+_OLD_NEW = ", ".join(
+    f"{{'category': '{c}', 'old_weight': p.{model.measure_column(c)}, 'new_weight': n.{model.measure_column(c)}}}"
+    for c in model.CATEGORIES
+)
+
+RESTATEMENT_CHANGES_SQL = f"""
+WITH raw AS (
+    SELECT DISTINCT r.area_level, upper({_TRIM('r.area_id')}) AS area_id, r.month, r.loaded_at, r.delivery_id,
+           d.delivery_seq, {_PARSED_RAW}
+    FROM {_RAW_TAGGED} r LEFT JOIN deliveries d ON d.delivery_id = r.delivery_id
+),
+restated AS (SELECT * FROM raw WHERE delivery_seq = 2),
+pred AS (
+    SELECT n.area_level, n.area_id, n.month, n.delivery_id AS new_id, n.loaded_at AS new_at,
+           arg_max(p.delivery_id, p.loaded_at) AS old_id, max(p.loaded_at) AS old_at
+    FROM restated n JOIN raw p ON p.area_level = n.area_level AND p.area_id = n.area_id AND p.month = n.month
+                               AND p.loaded_at < n.loaded_at
+    GROUP BY n.area_level, n.area_id, n.month, n.delivery_id, n.loaded_at
+),
+pairs AS (
+    SELECT x.area_level, x.area_id, x.month, x.old_id AS old_delivery_id, x.new_id AS new_delivery_id,
+           unnest([{_OLD_NEW}]) AS c
+    FROM pred x
+    JOIN restated n ON n.area_level = x.area_level AND n.area_id = x.area_id AND n.month = x.month
+                   AND n.delivery_id = x.new_id AND n.loaded_at = x.new_at
+    JOIN raw p ON p.area_level = x.area_level AND p.area_id = x.area_id AND p.month = x.month
+              AND p.delivery_id = x.old_id AND p.loaded_at = x.old_at
+)
+SELECT area_level, area_id, month, c.category AS category, old_delivery_id, new_delivery_id,
+       c.old_weight AS old_weight, c.new_weight AS new_weight, c.new_weight - c.old_weight AS delta
+FROM pairs WHERE c.old_weight IS DISTINCT FROM c.new_weight
+"""

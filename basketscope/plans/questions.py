@@ -256,3 +256,175 @@ def quarter_sales_report_job(
     out_path = out_path or new_work_dir(spark, "quarter_sales_report")
     report.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path).select(*REPORT_COLUMNS)
+
+
+# -- reference SQL (DuckDB), for the default parameters ---------------------------
+
+_CTES = curation.CURRENT_ROWS_CTES
+_IN_PERIOD = "month >= DATE '2022-01-01' AND month < DATE '2022-04-01'"
+_IN_CATEGORIES = "category IN ('eggs', 'fruit_veg', 'grains')"
+_PERIOD_LONG = f"""
+period_long AS (SELECT * FROM long_rows WHERE {_IN_PERIOD} AND {_IN_CATEGORIES}),
+mid_totals AS (
+    SELECT category, month, sum(weight) AS total_weight FROM period_long
+    WHERE area_level = 'mid' GROUP BY category, month
+),
+q2 AS (
+    SELECT category, month, area_id, weight, area_rank FROM (
+        SELECT category, month, area_id, weight,
+               CAST(rank() OVER (PARTITION BY category, month ORDER BY weight DESC) AS INTEGER) AS area_rank
+        FROM period_long WHERE area_level = 'mid')
+    WHERE area_rank <= 1
+)"""
+
+CATEGORY_TREND_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG}
+SELECT t.category, t.month, t.total_weight,
+       round(t.total_weight, 6) - round(p.total_weight, 6) AS delta,
+       CASE WHEN round(t.total_weight, 6) - round(p.total_weight, 6) > 0 THEN 'increase'
+            WHEN round(t.total_weight, 6) - round(p.total_weight, 6) < 0 THEN 'decrease'
+            WHEN round(t.total_weight, 6) - round(p.total_weight, 6) = 0 THEN 'flat' END AS direction
+FROM mid_totals t
+LEFT JOIN mid_totals p ON p.category = t.category AND p.month = CAST(t.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+PEAK_MONTH_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG}
+SELECT category, month, total_weight FROM (
+    SELECT *, rank() OVER (PARTITION BY category ORDER BY round(total_weight, 6) DESC) AS r FROM mid_totals)
+WHERE r = 1
+"""
+
+PEAK_MONTH_LABEL_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG},
+peaks AS (
+    SELECT category, month, total_weight FROM (
+        SELECT *, rank() OVER (PARTITION BY category ORDER BY round(total_weight, 6) DESC) AS r FROM mid_totals)
+    WHERE r = 1
+)
+SELECT category,
+       string_agg(strftime(month, '%b') || ' ' || rtrim(rtrim(printf('%.2f', round(total_weight, 2)), '0'), '.'), ', '
+                  ORDER BY month) AS peak_label
+FROM peaks GROUP BY category
+"""
+
+TOP_AREA_PER_MONTH_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG}
+SELECT * FROM q2
+"""
+
+TOP_CHILD_OF_TOP_AREA_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG},
+pairs AS (SELECT DISTINCT msoa11cd AS mid_id, lsoa11cd AS small_id FROM area_lookup),
+candidates AS (
+    SELECT w.category, w.month, w.area_id AS mid_id, s.area_id AS small_id, s.weight
+    FROM q2 w
+    JOIN pairs p ON p.mid_id = w.area_id
+    JOIN period_long s ON s.area_level = 'small' AND s.area_id = p.small_id
+                      AND s.category = w.category AND s.month = w.month
+)
+SELECT category, month, mid_id, small_id, weight FROM (
+    SELECT *, rank() OVER (PARTITION BY category, month, mid_id ORDER BY weight DESC) AS r FROM candidates)
+WHERE r = 1
+"""
+
+TOP_AREA_TOTAL_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG}
+SELECT l.category, l.area_id AS mid_id, sum(l.weight) AS total_weight
+FROM period_long l
+WHERE l.area_level = 'mid' AND (l.category, l.area_id) IN (SELECT category, area_id FROM q2)
+GROUP BY l.category, l.area_id
+"""
+
+DISTRICT_TOP_AREA_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG},
+district_areas AS (
+    SELECT DISTINCT lsoa11cd FROM area_lookup WHERE starts_with({curation.sql_trim('lad15nm')}, 'Ash')
+),
+totals AS (
+    SELECT category, area_id AS small_id, sum(weight) AS total_weight FROM period_long
+    WHERE area_level = 'small' AND area_id IN (SELECT lsoa11cd FROM district_areas)
+    GROUP BY category, area_id
+)
+SELECT category, small_id, total_weight, area_rank FROM (
+    SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY round(total_weight, 6) DESC) AS INTEGER) AS area_rank
+    FROM totals)
+WHERE area_rank <= 1
+"""
+
+DISTRICT_TOTAL_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG},
+district_mids AS (
+    SELECT DISTINCT msoa11cd FROM area_lookup WHERE starts_with({curation.sql_trim('lad15nm')}, 'Richlow')
+),
+totals AS (
+    SELECT category, sum(weight) AS total_weight FROM period_long
+    WHERE area_level = 'mid' AND area_id IN (SELECT msoa11cd FROM district_mids)
+    GROUP BY category
+)
+SELECT c.category, coalesce(t.total_weight, 0.0) AS total_weight
+FROM (VALUES ('eggs'), ('fruit_veg'), ('grains')) AS c(category)
+LEFT JOIN totals t USING (category)
+"""
+
+PERIOD_FILES_SQL = """
+SELECT CAST(date_diff('month', DATE '2022-01-01', month) + 1 AS INTEGER) AS period_index,
+       month, area_level, delivery_id, file_name, delivery_seq
+FROM deliveries WHERE month >= DATE '2022-01-01' AND month < DATE '2022-04-01'
+"""
+
+QUARTER_SALES_REPORT_SQL = f"""
+WITH {_CTES}, {_PERIOD_LONG},
+pairs AS (SELECT DISTINCT msoa11cd AS mid_id, lsoa11cd AS small_id FROM area_lookup),
+q1_trend AS (
+    SELECT 'q1_trend' AS question, category, month, CAST(NULL AS VARCHAR) AS area_id, total_weight AS value
+    FROM mid_totals
+),
+q1_peak AS (
+    SELECT 'q1_peak' AS question, category, month, CAST(NULL AS VARCHAR) AS area_id, total_weight AS value FROM (
+        SELECT *, rank() OVER (PARTITION BY category ORDER BY round(total_weight, 6) DESC) AS r FROM mid_totals)
+    WHERE r = 1
+),
+q3 AS (
+    SELECT 'q3' AS question, category, month, small_id AS area_id, weight AS value FROM (
+        SELECT w.category, w.month, w.area_id AS mid_id, s.area_id AS small_id, s.weight,
+               rank() OVER (PARTITION BY w.category, w.month, w.area_id ORDER BY s.weight DESC) AS r
+        FROM q2 w JOIN pairs p ON p.mid_id = w.area_id
+        JOIN period_long s ON s.area_level = 'small' AND s.area_id = p.small_id
+                          AND s.category = w.category AND s.month = w.month)
+    WHERE r = 1
+),
+q4 AS (
+    SELECT 'q4' AS question, l.category, CAST(NULL AS DATE) AS month, l.area_id, sum(l.weight) AS value
+    FROM period_long l
+    WHERE l.area_level = 'mid' AND (l.category, l.area_id) IN (SELECT category, area_id FROM q2)
+    GROUP BY l.category, l.area_id
+),
+q5 AS (
+    SELECT 'q5' AS question, category, CAST(NULL AS DATE) AS month, area_id, total_weight AS value FROM (
+        SELECT category, area_id, sum(weight) AS total_weight,
+               rank() OVER (PARTITION BY category ORDER BY round(sum(weight), 6) DESC) AS r
+        FROM period_long
+        WHERE area_level = 'small' AND area_id IN (
+            SELECT lsoa11cd FROM area_lookup WHERE starts_with({curation.sql_trim('lad15nm')}, 'Ash'))
+        GROUP BY category, area_id)
+    WHERE r = 1
+),
+q6 AS (
+    SELECT 'q6' AS question, c.category, CAST(NULL AS DATE) AS month, CAST(NULL AS VARCHAR) AS area_id,
+           coalesce(t.total_weight, 0.0) AS value
+    FROM (VALUES ('eggs'), ('fruit_veg'), ('grains')) AS c(category)
+    LEFT JOIN (
+        SELECT category, sum(weight) AS total_weight FROM period_long
+        WHERE area_level = 'mid' AND area_id IN (
+            SELECT msoa11cd FROM area_lookup WHERE starts_with({curation.sql_trim('lad15nm')}, 'Richlow'))
+        GROUP BY category) t USING (category)
+)
+SELECT * FROM q1_trend
+UNION ALL SELECT * FROM q1_peak
+UNION ALL SELECT 'q2' AS question, category, month, area_id, weight AS value FROM q2
+UNION ALL SELECT * FROM q3
+UNION ALL SELECT * FROM q4
+UNION ALL SELECT * FROM q5
+UNION ALL SELECT * FROM q6
+"""
