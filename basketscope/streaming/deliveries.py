@@ -140,3 +140,12 @@ def run_until_caught_up(
     if query.exception() is not None:
         raise query.exception()
     return outputs
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+
+STREAM_RUNNING_CATEGORY_TOTALS_SQL = f"""
+WITH {curation.CURRENT_ROWS_CTES}
+SELECT area_level, month, category, sum(weight) AS total_weight, count(*) AS reporting_areas
+FROM long_rows GROUP BY area_level, month, category
+"""
