@@ -337,12 +337,14 @@ def district_max_job(spark, directory, year=2022, start_month=1, prefix="Ash"):
 
 def unchanged_areas_job(spark, directory, year=2022, start_month=1):
     p = period(year, start_month)
-    return unchanged_areas(curation.read_level_current(spark, directory, model.MID, p), p)
+    columns = [model.measure_column(c) for c in model.DEFAULT_CATEGORIES]
+    return unchanged_areas(curation.read_level_current(spark, directory, model.MID, p, columns), p)
 
 
 def months_side_by_side_job(spark, directory, year=2022, start_month=1):
     p = period(year, start_month)
-    return months_side_by_side(curation.read_level_current(spark, directory, model.MID, p), p)
+    columns = [model.measure_column(c) for c in model.DEFAULT_CATEGORIES]
+    return months_side_by_side(curation.read_level_current(spark, directory, model.MID, p, columns), p)
 
 
 def children_of_area_job(spark, directory, month="2022-01", category="eggs"):

@@ -27,6 +27,7 @@ from basketscope.sources import tables
 from basketscope.sources.workspace import new_work_dir
 
 RAW_COLUMNS = [f.name for f in model.RAW_SALES_SCHEMA.fields]
+_KEY_AND_ORDER = ["area_level", "area_id", "month", "delivery_id", "loaded_at"]
 
 
 def tag_level(raw: DataFrame, level: str) -> DataFrame:
@@ -51,15 +52,24 @@ def parse_measures(df: DataFrame) -> DataFrame:
     return df.withColumns({c: parse_measure(c) for c in model.MEASURE_COLUMNS})
 
 
-def current_rows(tagged_raw: DataFrame) -> DataFrame:
-    """Current row per level, normalised area and month, measures parsed."""
-    keyed = normalised_rows(tagged_raw)
+def current_rows(tagged_raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current row per level, normalised area and month, measures parsed.
+
+    ``columns`` limits the current-row columns carried through the
+    choice of the latest row, so the scan reads only those (plus the key
+    and ordering columns).  Rows equal in the ordering columns are
+    copies, so the choice does not depend on the columns carried.
+    """
+    wanted = set(model.CURRENT_COLUMNS if columns is None else columns) | set(_KEY_AND_ORDER)
+    keep = [c for c in model.CURRENT_COLUMNS if c in wanted]
+    keyed = normalised_rows(tagged_raw).select(*[c for c in keep if c != "area_id"], "area_id", "raw_area_id")
     latest = latest_per_key(
         keyed,
         keys=["area_level", "area_id", "month"],
         order=["loaded_at", "delivery_id", "raw_area_id"],
     )
-    return parse_measures(latest).select(*model.CURRENT_COLUMNS)
+    measures = [c for c in model.MEASURE_COLUMNS if c in keep]
+    return latest.withColumns({c: parse_measure(c) for c in measures}).select(*keep)
 
 
 def curate_monthly_sales(small_raw: DataFrame, mid_raw: DataFrame) -> DataFrame:
@@ -131,19 +141,23 @@ def read_long(
 
     Only the level asked for is scanned; the month range reaches the scan.
     """
+    columns = [*keep, *[model.measure_column(c) for c in categories]]
     if level == model.SMALL:
-        current = current_rows(tag_level(tables.read_small(spark, directory, period), model.SMALL))
+        current = current_rows(tag_level(tables.read_small(spark, directory, period), model.SMALL), columns)
     elif level == model.MID:
-        current = current_rows(tag_level(tables.read_mid(spark, directory, period), model.MID))
+        current = current_rows(tag_level(tables.read_mid(spark, directory, period), model.MID), columns)
     else:
-        current = read_current(spark, directory, period)
+        both = union_area_levels(tables.read_small(spark, directory, period), tables.read_mid(spark, directory, period))
+        current = current_rows(both, columns)
     return long_rows(current, categories, keep)
 
 
-def read_level_current(spark: SparkSession, directory: str, level: str, period: Period | None = None) -> DataFrame:
-    """Current rows of one level only."""
+def read_level_current(
+    spark: SparkSession, directory: str, level: str, period: Period | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Current rows of one level only, optionally limited to some columns."""
     reader = tables.read_small if level == model.SMALL else tables.read_mid
-    return current_rows(tag_level(reader(spark, directory, period), level))
+    return current_rows(tag_level(reader(spark, directory, period), level), columns)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

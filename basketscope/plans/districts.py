@@ -167,7 +167,8 @@ def approx_distinct_active_areas(current: DataFrame, rsd: float = 0.01) -> DataF
 
 def _dlong(spark: SparkSession, directory: str, year=None, start_month=None) -> DataFrame:
     p = period(year, start_month) if start_month is not None else None
-    return district_long(curation.read_level_current(spark, directory, model.SMALL, p))
+    columns = ["lad15cd", *model.MEASURE_COLUMNS]
+    return district_long(curation.read_level_current(spark, directory, model.SMALL, p, columns))
 
 
 def district_monthly_totals_job(spark, directory):
@@ -215,7 +216,7 @@ def year_over_year_category_job(spark, directory):
 
 
 def approx_distinct_active_areas_job(spark, directory):
-    return approx_distinct_active_areas(curation.read_level_current(spark, directory, model.SMALL))
+    return approx_distinct_active_areas(curation.read_level_current(spark, directory, model.SMALL, columns=["lad15cd"]))
 
 
 # -- reference SQL (DuckDB), for the default parameters ---------------------------
