@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 # (or a point followed by digits), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of codes, names and measure text:
+# space, tab, line feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_edges(col: Column | str) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    """Remove surrounding white space (a character-set trim, no regular expression)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalise_area_code(col: Column | str) -> Column:
