@@ -59,17 +59,24 @@ def hierarchy_rollup(dlong: DataFrame, lookup: DataFrame) -> DataFrame:
     rows = dlong.join(parents, "area_id", "left").select(
         "category", "district_code", "mid_id", F.col("area_id").alias("small_id"), "weight"
     )
-    rows.createOrReplaceTempView("_rollup_rows")
-    out = rows.sparkSession.sql(
-        """
-        SELECT CASE grouping_id()
-                 WHEN 0 THEN 'small' WHEN 1 THEN 'mid' WHEN 3 THEN 'district' ELSE 'all' END AS grouping_level,
-               category, district_code, mid_id, small_id, sum(weight) AS total_weight
-        FROM _rollup_rows
-        GROUP BY category, GROUPING SETS ((district_code, mid_id, small_id), (district_code, mid_id), (district_code), ())
-        """
+    sets = [
+        ["category", "district_code", "mid_id", "small_id"],
+        ["category", "district_code", "mid_id"],
+        ["category", "district_code"],
+        ["category"],
+    ]
+    grouped = rows.groupingSets(sets, "category", "district_code", "mid_id", "small_id").agg(
+        F.grouping_id().alias("_gid"), F.sum("weight").alias("total_weight")
+    )
+    level = (
+        F.when(F.col("_gid") == 0, F.lit("small"))
+        .when(F.col("_gid") == 1, F.lit("mid"))
+        .when(F.col("_gid") == 3, F.lit("district"))
+        .otherwise(F.lit("all"))
+    )
+    return grouped.select(
+        level.alias("grouping_level"), "category", "district_code", "mid_id", "small_id", "total_weight"
     )
-    return out
 
 
 def category_share_by_district(dlong: DataFrame) -> DataFrame:
