@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from basketscope import model
 from tests.rows import raw_frame, raw_row
 
@@ -65,10 +63,3 @@ def land(spark, landing: str, level: str, rows) -> None:
     df = raw_frame(spark, rows)
     df.repartition("delivery_id").write.mode("append").partitionBy("delivery_id").parquet(f"{landing}/{level}")
 
-
-def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def by_id(df):
-    return df.where(F.lit(True))

@@ -168,3 +168,17 @@ def test_ties_are_all_kept_and_nulls_never_rank(spark):
     assert {(r["area_id"], r["area_rank"]) for r in top2} == {("M1", 1), ("M2", 1)}
     top3 = questions.top_area_per_month(long, k=3).collect()
     assert {(r["area_id"], r["area_rank"]) for r in top3} == {("M1", 1), ("M2", 1), ("M3", 3)}
+
+
+def test_views_answer_sql_like_the_jobs(spark, data_root):
+    from basketscope.sources.views import register_views
+
+    d = f"{data_root}/sf0.001"
+    names = register_views(spark, d, period(2022, 1), prefix="t_")
+    assert names == ["t_current_sales", "t_sales", "t_areas"]
+    sql = spark.sql(
+        "SELECT category, month, sum(weight) AS total_weight FROM t_sales "
+        "WHERE area_level = 'mid' AND category IN ('eggs', 'fruit_veg', 'grains') GROUP BY category, month"
+    )
+    job = questions.category_trend_job(spark, d).select("category", "month", "total_weight")
+    assert sorted(tuple(r) for r in sql.collect()) == sorted(tuple(r) for r in job.collect())
