@@ -110,7 +110,10 @@ def area_outliers(long: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Area-months more than ``threshold`` population standard deviations from their month's mean."""
     keys = ["area_level", "category", "month"]
     stats = long.groupBy(*keys).agg(F.avg("weight").alias("_mean"), F.stddev_pop("weight").alias("_sd"))
-    j = long.join(stats.where(F.col("_sd") > 0), keys)
+    # At most 2 levels x 12 categories rows per calendar month, whatever the
+    # number of areas: bounded, so broadcast rather than shuffle the long
+    # rows on a handful of keys.
+    j = long.join(F.broadcast(stats.where(F.col("_sd") > 0)), keys)
     z = (F.col("weight") - F.col("_mean")) / F.col("_sd")
     return j.where(F.abs(F.col("weight") - F.col("_mean")) > threshold * F.col("_sd")).select(
         "area_level", "area_id", "category", "month", "weight", z.alias("z_score")
@@ -134,8 +137,9 @@ def category_max(long: DataFrame) -> DataFrame:
 
 def rows_at_category_max(long: DataFrame) -> DataFrame:
     """Every area-month holding the largest weight of its level and category."""
+    # One row per level and category (at most 24): bounded, so broadcast.
     maxima = category_max(long)
-    j = long.join(maxima, ["area_level", "category"])
+    j = long.join(F.broadcast(maxima), ["area_level", "category"])
     return j.where(F.col("weight") == F.col("max_weight")).select("area_level", "category", "area_id", "month", "weight")
 
 
