@@ -18,7 +18,7 @@ from basketscope import model
 from basketscope.functions.months import TREND_EPOCH, Period, months_since, parse_month, period
 from basketscope.operators.calendar import calendar_window, previous_month_value
 from basketscope.operators.hierarchy import district_small_areas, parent_child_pairs, district_name_matches
-from basketscope.operators.ranking import COMPARE_DECIMALS, number_rows, rank_top_k, rounded
+from basketscope.operators.ranking import COMPARE_DECIMALS, number_rows, rank_top_k
 from basketscope.functions.measures import strip_edges
 from basketscope.plans import curation
 from basketscope.plans.questions import category_list

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketscope import model
-from basketscope.functions.months import Period, month_name, period, plain_number
+from basketscope.functions.months import month_name, period, plain_number
 from basketscope.operators.calendar import with_month_trend
 from basketscope.operators.hierarchy import district_mid_areas, district_small_areas, parent_child_pairs
 from basketscope.operators.ranking import COMPARE_DECIMALS, rank_top_k
