@@ -169,6 +169,28 @@ def approx_distinct_active_areas(current: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
+def district_basket_size(current: DataFrame) -> DataFrame:
+    """Weight per purchase per district and month, from small areas.
+
+    Only current rows with a known total weight and a known purchase
+    count enter both sums, so the ratio compares like with like.
+    ``reporting_areas`` counts those rows' areas.
+    """
+    measures = [F.col(c) for c in model.MEASURE_COLUMNS]
+    row_total = F.when(F.coalesce(*measures).isNotNull(), sum(F.coalesce(m, F.lit(0.0)) for m in measures))
+    small = current.where(F.col("area_level") == model.SMALL).select(
+        F.col("lad15cd").alias("district_code"), "month", row_total.alias("_w"), F.col("num_transactions").alias("_tx")
+    )
+    known = small.where(F.col("_w").isNotNull() & F.col("_tx").isNotNull())
+    agg = known.groupBy("district_code", "month").agg(
+        F.sum("_w").alias("total_weight"), F.sum("_tx").alias("num_transactions"), F.count(F.lit(1)).alias("reporting_areas")
+    )
+    ratio = F.when(F.col("num_transactions") != 0, F.col("total_weight") / F.col("num_transactions"))
+    return agg.select(
+        "district_code", "month", "total_weight", "num_transactions", ratio.alias("weight_per_transaction"), "reporting_areas"
+    )
+
+
 # -- jobs over a folder of tables -------------------------------------------------
 
 
@@ -222,6 +244,11 @@ def year_over_year_category_job(spark, directory):
     return year_over_year_category(_dlong(spark, directory))
 
 
+def district_basket_size_job(spark, directory):
+    columns = ["lad15cd", "num_transactions", *model.MEASURE_COLUMNS]
+    return district_basket_size(curation.read_level_current(spark, directory, model.SMALL, columns=columns))
+
+
 def approx_distinct_active_areas_job(spark, directory):
     return approx_distinct_active_areas(curation.read_level_current(spark, directory, model.SMALL, columns=["lad15cd"]))
 
@@ -335,3 +362,17 @@ SELECT a.category, a.month, a.total_weight, b.total_weight AS prior_year_weight,
        CASE WHEN b.total_weight <> 0 THEN 100 * (a.total_weight - b.total_weight) / b.total_weight END AS pct_change
 FROM t a JOIN t b ON b.category = a.category AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
 """
+
+_ROW_TOTAL = " + ".join(f"coalesce({c}, 0)" for c in model.MEASURE_COLUMNS)
+
+DISTRICT_BASKET_SIZE_SQL = f"""
+WITH {_CTES},
+r AS (
+    SELECT lad15cd AS district_code, month, num_transactions AS tx,
+           CASE WHEN coalesce({", ".join(model.MEASURE_COLUMNS)}) IS NOT NULL THEN {_ROW_TOTAL} END AS w
+    FROM current_rows WHERE area_level = 'small'
+)
+SELECT district_code, month, sum(w) AS total_weight, sum(tx) AS num_transactions,
+       CASE WHEN sum(tx) <> 0 THEN sum(w) / sum(tx) END AS weight_per_transaction, count(*) AS reporting_areas
+FROM r WHERE w IS NOT NULL AND tx IS NOT NULL GROUP BY district_code, month
+"""
