@@ -182,3 +182,29 @@ def test_views_answer_sql_like_the_jobs(spark, data_root):
     )
     job = questions.category_trend_job(spark, d).select("category", "month", "total_weight")
     assert sorted(tuple(r) for r in sql.collect()) == sorted(tuple(r) for r in job.collect())
+
+
+def test_basket_size_uses_rows_with_known_weight_and_purchases(spark):
+    from basketscope.plans.districts import district_basket_size
+
+    raw = raw_frame(spark, [
+        raw_row("LS1", JAN, lad15cd="DZ1", num_transactions=10, eggs="5", wine="15"),
+        raw_row("LS2", JAN, lad15cd="DZ1", num_transactions=None, eggs="100"),
+        raw_row("LS3", JAN, lad15cd="DZ1", num_transactions=30),
+        raw_row("LS4", JAN, lad15cd="DZ2", num_transactions=0, eggs="1"),
+    ])
+    current = curation.current_rows(curation.tag_level(raw, model.SMALL))
+    got = {r["district_code"]: tuple(r)[2:] for r in district_basket_size(current).collect()}
+    assert got == {"DZ1": (20.0, 10, 2.0, 1), "DZ2": (1.0, 0, None, 1)}
+
+
+def test_lookup_with_two_parents_for_a_small_area_is_refused(spark):
+    # Made-up lookup rows: S1 is listed under two mid areas.
+    rows = [("S1", "M1", "A 1", "A", "D1", "Ashby"), ("S1", "M2", "A 1", "B", "D1", "Ashby"),
+            ("S2", "M2", "B 1", "B", "D1", "Ashby")]
+    lookup = spark.createDataFrame(rows, model.AREA_LOOKUP_SCHEMA)
+    with pytest.raises(ValueError, match="S1"):
+        curation.load_area_lookup(lookup)
+    from basketscope.plans.quality import hierarchy_conflicts
+
+    assert [tuple(r) for r in hierarchy_conflicts(lookup).collect()] == [("small", "S1", "mid", 2)]
