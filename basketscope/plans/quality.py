@@ -199,11 +199,12 @@ def restatement_changes(small_raw: DataFrame, mid_raw: DataFrame, deliveries: Da
     before it.  Only keys that have a restated row are windowed.
     """
     keys = ["area_level", "area_id", "month"]
-    raw = curation.parse_measures(curation.normalised_rows(curation.union_area_levels(small_raw, mid_raw)))
+    raw = curation.normalised_rows(curation.union_area_levels(small_raw, mid_raw))
     raw = raw.join(deliveries.select("delivery_id", "delivery_seq"), "delivery_id", "left")
     restated_keys = raw.where(F.col("delivery_seq") == 2).select(*keys).distinct()
     cols = [*keys, "loaded_at", "delivery_id", "delivery_seq", *model.MEASURE_COLUMNS]
-    candidates = raw.join(restated_keys, keys, "left_semi").select(*cols).distinct()
+    # Parse only the rows of keys that were restated, then collapse copies.
+    candidates = curation.parse_measures(raw.join(restated_keys, keys, "left_semi")).select(*cols).distinct()
     before = (
         Window.partitionBy(*keys)
         .orderBy(F.unix_micros("loaded_at"))
