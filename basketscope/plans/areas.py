@@ -273,6 +273,21 @@ def approx_area_weight_quantiles(long: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
+def area_density_sales(current: DataFrame, p: Period) -> DataFrame:
+    """Period weight per square kilometre for each small area and category.
+
+    The area's size is the mean ``area_sq_km`` of its current rows in the
+    period; density is NULL when that is unknown or zero, so dense urban
+    areas and large rural ones can be compared on equal terms.
+    """
+    small = current.where((F.col("area_level") == model.SMALL) & p.contains("month"))
+    size = small.groupBy("area_id").agg(F.avg("area_sq_km").alias("area_sq_km"))
+    totals = curation.long_rows(small).groupBy("area_id", "category").agg(F.sum("weight").alias("total_weight"))
+    j = totals.join(size, "area_id", "left")
+    density = F.when(F.col("area_sq_km") != 0, F.col("total_weight") / F.col("area_sq_km"))
+    return j.select("area_id", "category", "total_weight", "area_sq_km", density.alias("weight_per_sq_km"))
+
+
 # -- jobs over a folder of tables -------------------------------------------------
 
 def _all_small(spark, directory):
@@ -351,6 +366,12 @@ def months_side_by_side_job(spark, directory, year=2022, start_month=1):
     return months_side_by_side(curation.read_level_current(spark, directory, model.MID, p, columns), p)
 
 
+def area_density_sales_job(spark, directory, year=2022, start_month=1):
+    p = period(year, start_month)
+    columns = ["area_sq_km", *model.MEASURE_COLUMNS]
+    return area_density_sales(curation.read_level_current(spark, directory, model.SMALL, p, columns), p)
+
+
 def children_of_area_job(spark, directory, month="2022-01", category="eggs"):
     m = parse_month(month)
     long = curation.read_long(spark, directory, Period(m, 1), [category])
@@ -550,3 +571,12 @@ SELECT area_level, area_id, min(name) AS district_name FROM (
     UNION ALL SELECT 'mid', msoa11cd, name FROM m)
 GROUP BY area_level, area_id
 """
+
+AREA_DENSITY_SALES_SQL = f"""
+WITH {_CTES},
+sz AS (SELECT area_id, avg(area_sq_km) AS area_sq_km FROM current_rows WHERE area_level = 'small' AND {_IN_PERIOD} GROUP BY 1),
+t AS (SELECT area_id, category, sum(weight) AS total_weight FROM ({_SMALL}) WHERE {_IN_PERIOD} GROUP BY 1, 2)
+SELECT t.area_id, t.category, t.total_weight, sz.area_sq_km,
+       CASE WHEN sz.area_sq_km <> 0 THEN t.total_weight / sz.area_sq_km END AS weight_per_sq_km
+FROM t LEFT JOIN sz USING (area_id)
+"""

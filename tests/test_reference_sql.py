@@ -63,6 +63,7 @@ CASES = {
     "category_seasonality": (districts.category_seasonality_job, districts.CATEGORY_SEASONALITY_SQL),
     "year_over_year_category": (districts.year_over_year_category_job, districts.YEAR_OVER_YEAR_CATEGORY_SQL),
     "district_basket_size": (districts.district_basket_size_job, districts.DISTRICT_BASKET_SIZE_SQL),
+    "area_density_sales": (areas.area_density_sales_job, areas.AREA_DENSITY_SALES_SQL),
     "monthly_file_export": (export.monthly_file_export_job, export.MONTHLY_FILE_EXPORT_SQL),
     "merge_restated_deliveries": (incremental.merge_restated_deliveries, curation.CURATE_MONTHLY_SALES_SQL),
     "refresh_restated_aggregates": (incremental.refresh_restated_aggregates, districts.DISTRICT_MONTHLY_TOTALS_SQL),
