@@ -208,3 +208,15 @@ def test_lookup_with_two_parents_for_a_small_area_is_refused(spark):
     from basketscope.plans.quality import hierarchy_conflicts
 
     assert [tuple(r) for r in hierarchy_conflicts(lookup).collect()] == [("small", "S1", "mid", 2)]
+
+
+def test_density_is_null_for_unknown_or_zero_area(spark):
+    from basketscope.plans.areas import area_density_sales
+
+    rows = [raw_row("LS1", JAN, eggs="10"), raw_row("LS1", FEB, eggs="20"), raw_row("LS2", JAN, eggs="5")]
+    raw = raw_frame(spark, rows).withColumn(
+        "area_sq_km", F.when(F.col("area_id") == "LS1", F.lit(2.0)).otherwise(F.lit(0.0))
+    )
+    current = curation.current_rows(curation.tag_level(raw, model.SMALL))
+    got = {r["area_id"]: (r["total_weight"], r["weight_per_sq_km"]) for r in area_density_sales(current, period(2022, 1)).collect()}
+    assert got == {"LS1": (30.0, 15.0), "LS2": (5.0, None)}
