@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts with a published vocabulary.
 
 Texts are cut into pieces by a regular expression inside the JVM.  Each
-batch then encodes every distinct piece once: its symbols form a doubly
-linked list, a priority queue holds the possible merges by rank, and
-entries whose symbols have changed meanwhile are skipped.  Decoding joins
+batch then encodes every distinct piece once: symbols form a doubly linked
+list, a priority queue holds the possible merges by rank, and entries whose
+symbols have changed meanwhile are skipped.  Decoding joins
 the vocabulary's byte strings.
 
 Token ids are stored as packed little-endian unsigned 32-bit integers, the
@@ -17,18 +17,20 @@ results are replaced.
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketscope.llm.word_hashes import pieces as grouped
+from basketscope.llm.word_hashes import text_buffer
+
 _BLANK = r"\p{IsWhite_Space}"
 #: How this vocabulary's texts are split before merging: English contractions, then runs of
 #: letters, digits or other characters with at most one space before them, then white space.
@@ -37,8 +39,9 @@ PIECES = (
     rf"| ?[^{_BLANK}\p{{L}}\p{{N}}]+|{_BLANK}+(?![^{_BLANK}])|{_BLANK}+"
 )
 
-#: Distinct pieces whose ids a worker remembers between batches.
-REMEMBERED_PIECES = 200_000
+#: Documents encoded together, and bytes of distinct pieces whose symbols share one list.
+BATCH_ROWS = 3000
+PIECE_BYTES = 1 << 20
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -48,69 +51,84 @@ def _byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-@dataclass
 class Vocabulary:
     """Ids, byte strings and merges of a byte-level BPE tokenizer file."""
 
-    byte_ids: list[int]
-    merges: dict[int, tuple[int, int]]
-    strings: pa.Array
-    special: dict[str, int]
-
-    #: Ids are below this, so a pair of ids fits one integer key.
-    SPAN = 1 << 24
-
-    @classmethod
-    def parse(cls, text: str) -> Vocabulary:
+    def __init__(self, text: str):
         spec = json.loads(text)
         ids, symbols = spec["model"]["vocab"], _byte_symbols()
         byte_of = {s: b for b, s in symbols.items()}
-        merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            merges.setdefault(ids[a] * cls.SPAN + ids[b], (rank, ids[a + b]))
-        special = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        strings = [b""] * (1 + max([*ids.values(), *special.values()]))
+        self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
+        strings = [b""] * (1 + max([*ids.values(), *self.special.values()]))
         for symbol, i in ids.items():
             strings[i] = bytes(byte_of[c] for c in symbol)
-        for content, i in special.items():
+        for content, i in self.special.items():
             strings[i] = content.encode()
-        return cls([ids[symbols[b]] for b in range(256)], merges, pa.array(strings, pa.large_binary()), special)
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Ids of one piece: the lowest-ranked neighbouring pair merges first, leftmost on ties."""
-        ids = [self.byte_ids[b] for b in piece]
-        n = len(ids)
-        if n == 1:
-            return ids
-        merges, span = self.merges, self.SPAN
-        queue = []
-        for i in range(n - 1):
-            found = merges.get(ids[i] * span + ids[i + 1])
-            if found:
-                queue.append((found[0], i, ids[i], ids[i + 1], found[1]))
-        if not queue:
-            return ids
-        heapq.heapify(queue)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        while queue:
-            _, i, left, right, merged = heapq.heappop(queue)
+        self.strings = pa.array(strings, pa.large_binary())
+        self.byte_ids = np.array([ids[symbols[b]] for b in range(256)], np.int64)
+        pairs = [x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"]]
+        self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
+        keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
+        self._keys, self._ranks = np.unique(keys, return_index=True)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of ids, -1 where there is none."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, self._ranks[at], -1)
+
+    def encode_pieces(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that lie one after another in ``data``, and the number of ids of each.
+
+        All pieces are encoded together.  Their symbols form one doubly linked list that is cut
+        between pieces.  The queue is sorted by piece, rank and place; each round takes every
+        piece's lowest rank, leftmost pairs first where they overlap.  A merge only makes pairs of
+        higher rank, so this is the order in which one piece alone would merge.  An entry whose
+        pair has changed since it was queued is skipped.
+        """
+        n = len(data)
+        ids = self.byte_ids[data]
+        piece = np.repeat(np.arange(len(sizes)), sizes)
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        ends = np.cumsum(sizes)
+        after[ends - 1] = -1
+        before[ends - sizes] = -1
+        rank = np.full(n, -1)
+        inner = np.flatnonzero(after >= 0)
+        rank[inner] = self.rank(ids[inner], ids[inner + 1])
+        place_bits = n.bit_length()
+        rank_bits = len(self.merged).bit_length()
+
+        def entries(at):
+            at = at[rank[at] >= 0]
+            return np.unique((piece[at] << rank_bits | rank[at]) << place_bits | at)
+
+        queue = entries(inner)
+        while len(queue):
+            keys = queue >> place_bits
+            first = np.ones(len(queue), bool)
+            first[1:] = (keys[1:] >> rank_bits) != (keys[:-1] >> rank_bits)
+            best = keys == keys[first][np.cumsum(first) - 1]
+            i, r = queue[best] & ((1 << place_bits) - 1), keys[best] & ((1 << rank_bits) - 1)
+            queue = queue[~best]
+            fresh = rank[i] == r
+            i, r = i[fresh], r[fresh]
+            apart = np.ones(len(i), bool)
+            apart[1:] = after[i[:-1]] != i[1:]
+            at = np.arange(len(i))
+            whole = (at - np.maximum.accumulate(np.where(apart, at, 0))) % 2 == 0
+            i, r = i[whole], r[whole]
             j = after[i]
-            if ids[i] != left or j >= n or ids[j] != right:
-                continue
-            ids[i], ids[j] = merged, -1
-            j = after[i] = after[j]
-            if j < n:
-                before[j] = i
-                found = merges.get(merged * span + ids[j])
-                if found:
-                    heapq.heappush(queue, (found[0], i, merged, ids[j], found[1]))
-            h = before[i]
-            if h >= 0:
-                found = merges.get(ids[h] * span + merged)
-                if found:
-                    heapq.heappush(queue, (found[0], h, ids[h], merged, found[1]))
-        return [x for x in ids if x >= 0]
+            k = after[j]
+            ids[i], ids[j], rank[i], rank[j], after[i] = self.merged[r], -1, -1, -1, k
+            before[k[k >= 0]] = i[k >= 0]
+            right, left = i[k >= 0], i[before[i] >= 0]
+            rank[right] = self.rank(ids[right], ids[after[right]])
+            rank[before[left]] = self.rank(ids[before[left]], ids[left])
+            queue = np.concatenate([queue, entries(np.concatenate([right, before[left]]))])
+            queue.sort(kind="stable")
+        left = ids >= 0
+        return ids[left], np.bincount(piece[left], minlength=len(sizes))
 
 
 def unpack_ids(packed: bytes) -> np.ndarray:
@@ -140,7 +158,7 @@ def _flat(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 def _vocabulary(name: str) -> Vocabulary:
     with open(SparkFiles.get(name), encoding="utf-8") as file:
-        return Vocabulary.parse(file.read())
+        return Vocabulary(file.read())
 
 
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -166,57 +184,65 @@ def _put(batch: pa.RecordBatch, new: dict[str, pa.Array], drop: str) -> pa.Recor
     return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new.values()], [*kept, *new])
 
 
-def _ship(spark: SparkSession, path: str) -> tuple[str, Vocabulary]:
+def _ship(spark: SparkSession, path: str) -> str:
     """Hand the vocabulary file to every executor; its name there."""
     spark.sparkContext.addFile(path)
-    name = path.rstrip("/").rpartition("/")[2]
-    with open(SparkFiles.get(name), encoding="utf-8") as file:
-        return name, Vocabulary.parse(file.read())
+    return path.rstrip("/").rpartition("/")[2]
+
+
+def _encode_distinct(vocabulary: Vocabulary, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of distinct pieces one after another, and the number of ids of each."""
+    data, offsets = text_buffer(pieces)
+    ids, sizes = [np.empty(0, np.int64)], []
+    for first, last in grouped(offsets, PIECE_BYTES):
+        found = vocabulary.encode_pieces(data[offsets[first] : offsets[last]], np.diff(offsets[first : last + 1]))
+        ids.append(found[0])
+        sizes.append(found[1])
+    ids, sizes = np.concatenate(ids), np.concatenate([np.empty(0, np.int64), *sizes])
+    for content, i in vocabulary.special.items():
+        at = pc.index(pieces, content).as_py()
+        if at >= 0:
+            start = int(sizes[:at].sum())
+            ids = np.concatenate([ids[:start], [i], ids[start + sizes[at] :]])
+            sizes[at] = 1
+    return ids, sizes
 
 
 def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", decode_again: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``; with ``decode_again`` also ``decoded``, the text that these ids give."""
-    name, known = _ship(docs.sparkSession, vocabulary_path)
-    special = known.special
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    name = _ship(docs.sparkSession, vocabulary_path)
+    with open(vocabulary_path, encoding="utf-8") as file:
+        special = [x["content"] for x in json.load(file)["added_tokens"]]
+    text = F.coalesce(docs[text_column], F.lit(""))
     results = [("token_ids", T.BinaryType())] + [("decoded", T.StringType())] * decode_again
-    own = [f for f in docs.schema.fields if f.name not in dict(results)]
-    pieces = docs.select(*[docs[f.name] for f in own], _split(text, list(special)).alias("_pieces"))
+    own = [f for f in docs.schema.fields if f.name not in dict(results) and f.name != "_pieces"]
+    pieces = docs.select(*[docs[f.name] for f in own], _split(text, special).alias("_pieces"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, remembered = _vocabulary(name), {}
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                yield encoded(vocabulary, remembered, batch.slice(start, 2000))
-
-    def encoded(vocabulary, remembered, batch):
+    def encoded(vocabulary: Vocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
         lists = batch.column("_pieces")
         bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
         found = lists.flatten().dictionary_encode()
-        ids, sizes = [], np.empty(len(found.dictionary), np.int64)
-        for i, piece in enumerate(found.dictionary.cast(pa.binary()).to_pylist()):
-            own_ids = remembered.get(piece)
-            if own_ids is None:
-                word = special.get(piece.decode()) if len(piece) > 2 and special else None
-                own_ids = remembered[piece] = vocabulary.encode_piece(piece) if word is None else [word]
-            ids += own_ids
-            sizes[i] = len(own_ids)
-        if len(remembered) > REMEMBERED_PIECES:
-            remembered.clear()
+        ids, sizes = _encode_distinct(vocabulary, found.dictionary)
         order = found.indices.to_numpy()
-        flat = _flat(np.array(ids, "<u4"), (np.cumsum(sizes) - sizes)[order], sizes[order])
+        flat = _flat(ids.astype("<u4"), (np.cumsum(sizes) - sizes)[order], sizes[order])
         bounds = np.concatenate([[0], np.cumsum(sizes[order])])[bounds]
         new = {"token_ids": _binary(flat, 4 * bounds).cast(pa.binary())}
         if decode_again:
             new["decoded"] = _decoded(vocabulary, flat, bounds).cast(pa.string())
         return _put(batch, new, "_pieces")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(name)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                yield encoded(vocabulary, batch.slice(start, BATCH_ROWS))
+
     return pieces.mapInArrow(run, T.StructType([*own, *(T.StructField(n, t) for n, t in results)]))
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids_column: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the text of its packed token ids; null ids give empty text."""
-    name, _ = _ship(encoded.sparkSession, vocabulary_path)
+    name = _ship(encoded.sparkSession, vocabulary_path)
     own = [f for f in encoded.schema.fields if f.name != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
