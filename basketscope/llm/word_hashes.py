@@ -60,12 +60,12 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buffer[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(offsets: np.ndarray, most: int = PIECE_BYTES):
-    """Ranges (first, last) of texts that together hold at most ``most`` bytes, or one text."""
+def pieces(offsets: np.ndarray, most: int = PIECE_BYTES, texts: int = 1 << 40):
+    """Ranges (first, last) of at most ``texts`` texts and ``most`` bytes, or of one longer text."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + texts, n)
         yield first, last
         first = last
 
