@@ -25,12 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketscope.llm.blocks import LINKS, classes_of, in_blocks, linked_rows, local_roots, members, stored
 from basketscope.llm.components import connected_components
 from basketscope.llm.word_hashes import hash_words, mix, pieces, shingle_sets, text_buffer
-from basketscope.sources.workspace import new_work_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -118,44 +118,6 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield made.filter(pa.array(same))
 
 
-def _blocks(rows: DataFrame, key: str, blocks: Column, payload: list[str]) -> DataFrame:
-    """``rows`` gathered by ``key`` and pair of blocks; ``block`` is a member's own one.
-
-    A group that fits one block gives one row.  Each member of a larger group meets the members of
-    every block once, in the row of the two blocks.
-    """
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (
-        rows.withColumn("blocks", blocks.cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select("*", other)
-        .groupBy(key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list(F.struct("node", "block", *payload)).alias("members"))
-        .filter(F.size("members") > 1)
-    )
-
-
-def _local_roots(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least node that each node reaches over the links (a, b), which are places in ``nodes``."""
-    roots = nodes.copy()
-    while True:
-        before = roots.copy()
-        np.minimum.at(roots, a, roots[b])
-        np.minimum.at(roots, b, roots[a])
-        if (roots == before).all():
-            return roots
-
-
-def _members(row: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes of a gathered row, and the pairs of places that this row compares."""
-    nodes, block = row.field("node").to_numpy(), row.field("block").to_numpy()
-    a, b = np.triu_indices(len(nodes), 1)
-    if block.min() != block.max():
-        cross = block[a] != block[b]
-        a, b = a[cross], b[cross]
-    return nodes, a, b
-
-
 def _likely(similarity: float):
     """Links every class of a bucket to the least class it may be similar to."""
     least = least_matches(similarity)
@@ -166,7 +128,7 @@ def _likely(similarity: float):
             lists = batch.column("members")
             for k in range(len(batch)):
                 row = lists[k].values
-                nodes, a, b = _members(row)
+                nodes, a, b = members(row)
                 values = np.frombuffer(b"".join(row.field("hashes").to_pylist()), np.uint32).reshape(-1, HASHES)
                 matches = np.zeros(len(a), np.int64)
                 for start in range(0, HASHES, STEP):
@@ -174,7 +136,7 @@ def _likely(similarity: float):
                     matches += (part[a] == part[b]).sum(axis=1)
                     stay = matches >= least[start + STEP]
                     a, b, matches = a[stay], b[stay], matches[stay]
-                roots = _local_roots(nodes, a, b)
+                roots = local_roots(nodes, a, b)
                 moved = roots != nodes
                 found.append(np.array([nodes[moved], roots[moved]]))
             found = np.concatenate(found, axis=1)
@@ -208,19 +170,14 @@ def _verified(similarity: float):
             lists = batch.column("members")
             for k in range(len(batch)):
                 row = lists[k].values
-                nodes, a, b = _members(row)
+                nodes, a, b = members(row)
                 sets = [np.frombuffer(x, np.uint64) for x in row.field("shingles").to_pylist()]
                 copies = row.field("copies").to_numpy()
                 sizes = np.array([len(x) for x in sets])
                 common = common_shingles(sets)[a, b]
                 link = common / (sizes[a] + sizes[b] - common) >= similarity
                 a, b = a[link], b[link]
-                links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-                roots, linked = _local_roots(nodes, a, b), links > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[linked]), pa.array(roots[linked]), pa.array(links[linked].astype(np.int64))],
-                    ["a", "b", "links"],
-                )
+                yield linked_rows(nodes, copies, a, b)
 
     return run
 
@@ -231,14 +188,8 @@ def near_duplicates(
     """One row per document: id, ``class_id`` (least id it is linked to, over any number of links),
     ``n_links`` (other documents at least ``similarity`` alike) and ``kept`` (it is the class's own id).
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = new_work_dir(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     sketches = stored(texts.mapInArrow(_sketch, "doc long, node long, hashes binary"), "sketches")
     classes = sketches.groupBy("node").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
 
@@ -250,37 +201,27 @@ def near_duplicates(
     places = one_each.select("node", F.explode(bands).alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     met = places.join(shared, "bucket").join(one_each, "node")
-    buckets = _blocks(met, "bucket", F.ceil(F.col("size") / BLOCK_ROWS), ["hashes"])
+    buckets = in_blocks(met, "bucket", F.ceil(F.col("size") / BLOCK_ROWS), ["hashes"])
     likely = buckets.select("members").mapInArrow(_likely(similarity), "a long, b long")
     families = connected_components(likely)
 
-    members = families.union(families.select("root", "root").distinct()).toDF("node", "family").join(classes, "node")
-    members = stored(members, "family-members")
-    small = members.count() <= BROADCAST_ROWS
-    sets = texts.join(F.broadcast(members) if small else members, "doc").select("node", "family", "copies", "text")
+    alike = families.union(families.select("root", "root").distinct()).toDF("node", "family").join(classes, "node")
+    alike = stored(alike, "family-members")
+    small = alike.count() <= BROADCAST_ROWS
+    sets = texts.join(F.broadcast(alike) if small else alike, "doc").select("node", "family", "copies", "text")
     sets = stored(
         sets.mapInArrow(_shingled, "node long, family long, copies long, n long, shingles binary").dropDuplicates(["node"]),
         "shingle-sets",
     )
     sizes = sets.groupBy("family").agg(F.count("*").alias("size"), F.sum("n").alias("total"))
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_ROWS, F.col("total") / BLOCK_SHINGLES))
-    groups = _blocks(sets.join(sizes, "family"), "family", blocks, ["copies", "shingles"])
-    links = stored(groups.select("members").mapInArrow(_verified(similarity), "a long, b long, links long"), "links")
-
-    roots = connected_components(links)
-    counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    found = (
-        classes.join(roots, "node", "left")
-        .join(counted, "node", "left")
-        .select("node", "doc", "copies", F.coalesce("root", "node").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
-    )
-    least = found.groupBy("root").agg(F.min("doc").alias("class_id"))
-    found = found.join(least, "root").select("node", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"))
+    groups = in_blocks(sets.join(sizes, "family"), "family", blocks, ["copies", "shingles"])
+    links = stored(groups.select("members").mapInArrow(_verified(similarity), LINKS), "links")
+
     alone = texts.filter(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
     return (
-        sketches.select("doc", "node")
-        .join(found, "node")
-        .select("doc", "class_id", "n_links")
+        classes_of(sketches.select(F.col("doc").alias("item"), "node"), links)
+        .toDF("doc", "class_id", "n_links")
         .union(alone.select("doc", F.col("doc").alias("class_id"), F.lit(0).cast("long")))
         .select(F.col("doc").alias(id_column), "class_id", "n_links", (F.col("doc") == F.col("class_id")).alias("kept"))
     )
