@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketscope.llm.blocks import stored
 from basketscope.llm.ngram_vectors import SLOTS, inverse_frequency, tf_idf, trigram_counts, unit
-from basketscope.sources.workspace import new_work_dir
 
 #: Labelled texts learned from per language (about), and centroids per language.
 SAMPLE_ROWS = 500
@@ -47,13 +47,10 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 def _sample(labelled: DataFrame) -> DataFrame:
     """About SAMPLE_ROWS texts of each language, written once so that later steps see the same rows."""
-    spark = labelled.sparkSession
     sizes = {x["lang"]: x["count"] for x in labelled.groupBy("lang").count().collect()}
     rates = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, SAMPLE_ROWS / n))] or [F.lit(""), F.lit(0.0)])
     draw = F.pmod(F.xxhash64("doc"), F.lit(1_000_000)) / 1_000_000
-    path = new_work_dir(spark, "language-sample")
-    labelled.filter(draw < F.element_at(rates, F.col("lang"))).select("lang", "text").write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(labelled.filter(draw < F.element_at(rates, F.col("lang"))).select("lang", "text"), "language-sample")
 
 
 def _vectors(texts: pd.Series) -> np.ndarray:

@@ -32,9 +32,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketscope.llm.blocks import stored
 from basketscope.llm.language_id import in_fold
 from basketscope.llm.word_hashes import hash_words, mix, pieces, text_buffer
-from basketscope.sources.workspace import new_work_dir
 
 #: Bytes of text in a chunk, and words counted together by one task (about).
 CHUNK_BYTES = 8 << 20
@@ -250,13 +250,6 @@ def score(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_c
     Counts come from the rows where ``learn_from`` is true: ``train_tokens`` in all, and ``n_known`` of
     the document's ``n_tokens`` words are among them.
     """
-    spark = docs.sparkSession
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = new_work_dir(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
     tuning = F.pmod(F.xxhash64(id_column), F.lit(TUNING_SHARE)) == 0
     part = F.when(~learn_from, SCORED).when(tuning, TUNING).otherwise(COUNTED)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), part.alias("part"))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from basketscope.llm.blocks import stored
 from basketscope.llm.quality_rules import BREAK_CHARACTERS, BREAKS
-from basketscope.sources.workspace import new_work_dir
 
 #: Words in the longest sequence, words (with padding) in a batch, and number of length buckets.
 LONGEST = 2048
@@ -91,10 +91,7 @@ def pack(
     """
     if batch_words < longest:
         raise ValueError("a batch must hold the longest sequence")
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "sequences")
-    _sequences(docs, id_column, text_column, longest).write.parquet(path)
-    sequences = spark.read.parquet(path)
+    sequences = stored(_sequences(docs, id_column, text_column, longest), "sequences")
 
     histogram = sequences.groupBy("n_words").count().orderBy("n_words").collect()  # at most ``longest`` rows
     lengths = np.array([x["n_words"] for x in histogram], np.int64)

@@ -143,9 +143,14 @@ def rule_verdicts(
 
 
 def passing_documents(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that every rule lets through, with all their columns."""
+    """The documents that every rule lets through, with all their columns.
+
+    The row number keeps the optimiser from moving the filter below the measures, which would
+    repeat their computation for every word.
+    """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col(text_column).alias("text"))
-    return _judged(rows, rules).filter("kept").select("doc.*")
+    numbered = _judged(rows, rules).withColumn("number", F.monotonically_increasing_id())
+    return numbered.filter("kept and number >= 0").select("doc.*")
 
 
 def document_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
