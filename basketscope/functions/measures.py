@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional point
-# (or a point followed by digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# (or a point followed by digits), optional exponent.  \z is the very end: $
+# would also match before a final line separator, which the cast rejects.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space removed from both ends of codes, names and measure text:
 # space, tab, line feed, carriage return, form feed and vertical tab.

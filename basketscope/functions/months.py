@@ -118,5 +118,7 @@ def plain_number(col: Column | str, decimals: int = 2) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.format_string(f"%.{decimals}f", F.round(c, decimals))
+    if decimals <= 0:
+        return text
     no_zeros = F.regexp_replace(text, "0+$", "")
     return F.regexp_replace(no_zeros, r"\.$", "")

@@ -1,17 +1,16 @@
 """Keep the latest row per key.
 
-The winner of a key is the row with the largest ordering struct, so the
-choice is one ``max(struct(...))`` aggregation.  Spark runs it with a
-map-side partial aggregate: copies of a key collapse before the shuffle,
-so even a key holding a large share of all rows costs one row per map
-task on the wire.  No window, no per-key collection.
+The winner is the first row of its key in descending order.  Spark keeps
+only the first row of each key in every task before the shuffle, so copies
+of a key collapse early and even a key holding a large share of all rows
+costs one row per task on the wire.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,9 +21,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     along and break any further tie, so rows equal in ``order`` must be
     identical for the result to be unambiguous.
     """
-    keys = list(keys)
-    order = list(order)
+    keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    winners = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-    return winners.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest])
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order + rest])
+    ranked = df.withColumn("_place", F.row_number().over(newest))
+    return ranked.where(F.col("_place") == 1).select(*keys, *order, *rest)

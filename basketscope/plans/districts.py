@@ -114,7 +114,7 @@ def district_per_capita(dlong: DataFrame, districts: DataFrame) -> DataFrame:
     total = F.coalesce("_w", F.lit(0.0))
     return j.select(
         "district_code", "district_name", "category", total.alias("total_weight"),
-        (total / F.col("resident_population")).alias("weight_per_resident"),
+        F.try_divide(total, "resident_population").alias("weight_per_resident"),
     )
 
 
@@ -142,7 +142,7 @@ def category_seasonality(dlong: DataFrame) -> DataFrame:
     by_month = totals.groupBy("category", F.month("month").alias("month_of_year")).agg(F.avg("total_weight").alias("_m"))
     overall = totals.groupBy("category").agg(F.avg("total_weight").alias("_all"))
     return by_month.join(overall, "category").select(
-        "category", F.col("month_of_year").cast("int"), (F.col("_m") / F.col("_all")).alias("seasonal_index")
+        "category", F.col("month_of_year").cast("int"), F.try_divide("_m", "_all").alias("seasonal_index")
     )
 
 

@@ -136,7 +136,12 @@ class MonthlySnapshots:
         empty = spark.createDataFrame([], self.schema).withColumn("_marker", F.lit(True))
         empty.write.mode("ignore").partitionBy(*self.partition_cols).parquet(self.path)
 
-    def replace(self, df: DataFrame, version: int, units: Sequence[tuple]) -> None:
+    def next_version(self) -> int:
+        """One more than the highest version stored, so the newest write always wins."""
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return (stored.agg(F.max("_version")).first()[0] or 0) + 1
+
+    def replace(self, df: DataFrame, units: Sequence[tuple]) -> None:
         """Store ``df`` as the new content of ``units`` (tuples of partition values).
 
         One marker row per unit is written with the data, so a unit whose
@@ -149,7 +154,7 @@ class MonthlySnapshots:
             [tuple(m.get(n) for n in names) for m in marker_rows],
             T.StructType([f for f in self.schema.fields if f.name != "_version"]),
         ).withColumn("_marker", F.lit(True))
-        out = data.unionByName(markers).withColumn("_version", F.lit(int(version)).cast("long"))
+        out = data.unionByName(markers).withColumn("_version", F.lit(self.next_version()).cast("long"))
         out.write.mode("append").partitionBy(*self.partition_cols).parquet(self.path)
 
     def read(self, key_cols: Sequence[str]) -> DataFrame:
@@ -159,10 +164,7 @@ class MonthlySnapshots:
         latest = df.groupBy(*self.partition_cols).agg(F.max("_version").alias("_version"))
         current = df.join(latest, [*self.partition_cols, "_version"], "left_semi").where(~F.col("_marker"))
         value_cols = [c for c in self.schema.names if c not in key_cols and c != "_version"]
-        # A unit re-applied under the same version holds identical copies; keep one.
-        return latest_per_key(current.select(*key_cols, *value_cols), key_cols, value_cols[:1]).select(
-            *[c for c in self.schema.names if c != "_version"]
-        )
+        return current.select(*key_cols, *value_cols).select(*[c for c in self.schema.names if c != "_version"])
 
 
 # -- applying the delivery log --------------------------------------------------
@@ -215,6 +217,13 @@ def wave_rows(small_raw: DataFrame, mid_raw: DataFrame, wave: Sequence) -> tuple
     return rows, parts
 
 
+def unlogged_rows(small_raw: DataFrame, mid_raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Raw rows of deliveries that the log does not name, tagged by level."""
+    logged = deliveries.select("delivery_id").distinct()
+    rows = curation.tag_level(small_raw, model.SMALL).unionByName(curation.tag_level(mid_raw, model.MID))
+    return rows.join(logged, "delivery_id", "left_anti").select(*rows.columns)
+
+
 def merge_restated_deliveries(
     spark: SparkSession,
     directory: str,
@@ -223,19 +232,24 @@ def merge_restated_deliveries(
 ) -> DataFrame:
     """Upsert every delivery of the log into a stored current table, in arrival order.
 
+    Rows of deliveries that the log does not name are applied last.
+
     Deliveries already recorded as applied are skipped, so a run that
     was stopped resumes where it left off; ``stop_after`` stops after
     that many waves.  Returns the stored table.
     """
     store = CurrentTableStore(spark, store_path or new_work_dir(spark, "current_table"))
     small_raw, mid_raw = tables.read_small(spark, directory), tables.read_mid(spark, directory)
-    ordered = ordered_deliveries(tables.read_deliveries(spark, directory))
+    deliveries = tables.read_deliveries(spark, directory)
+    ordered = ordered_deliveries(deliveries)
     for n, wave in enumerate(delivery_waves(ordered, store.applied_ids())):
         if stop_after is not None and n >= stop_after:
             break
         rows, parts = wave_rows(small_raw, mid_raw, wave)
         store.upsert(rows, parts)
         store.mark_applied([d["delivery_id"] for d in wave])
+    else:
+        store.upsert(unlogged_rows(small_raw, mid_raw, deliveries))
     return store.read()
 
 
@@ -272,17 +286,23 @@ def refresh_restated_aggregates(
     totals = MonthlySnapshots(spark, f"{root}/totals", DISTRICT_TOTALS_SCHEMA, ["month"])
     small_raw, mid_raw = tables.read_small(spark, directory), tables.read_mid(spark, directory)
     small_code = model.LEVEL_TO_SUPPLIER[model.SMALL]
-    ordered = [d for d in ordered_deliveries(tables.read_deliveries(spark, directory)) if d["area_level"] == small_code]
+    deliveries = tables.read_deliveries(spark, directory)
+    ordered = [d for d in ordered_deliveries(deliveries) if d["area_level"] == small_code]
     done = store.applied_ids()
-    position = {d["delivery_id"]: i for i, d in enumerate(ordered)}
+
+    def refresh(parts):
+        month_totals = district_monthly_totals(district_long(store.read(parts)))
+        totals.replace(month_totals, [(m,) for _, m in parts])
+
     for n, wave in enumerate(delivery_waves(ordered, done)):
         if stop_after is not None and n >= stop_after:
             break
         rows, parts = wave_rows(small_raw, mid_raw, wave)
         store.upsert(rows, parts)
-        month_totals = district_monthly_totals(district_long(store.read(parts)))
-        # The version is the position of the wave's last delivery in the log,
-        # so a re-run of the same wave writes the same version.
-        totals.replace(month_totals, position[wave[-1]["delivery_id"]], [(m,) for _, m in parts])
+        refresh(parts)
         store.mark_applied([d["delivery_id"] for d in wave])
+    else:
+        parts = store.upsert(unlogged_rows(small_raw, mid_raw.limit(0), deliveries))
+        if parts:
+            refresh(parts)
     return totals.read(["district_code", "month", "category"])

@@ -88,7 +88,7 @@ def next_month_forecast(
             .where(F.col("_n") == 12)
         )
         shifted = national.select("category", F.add_months("month", 12 * y).alias("month"), "_t").where(in_targets)
-        r = shifted.join(window, "category").select("category", "month", (F.col("_t") / F.col("_mean")).alias("_s"))
+        r = shifted.join(window, "category").select("category", "month", F.try_divide("_t", "_mean").alias("_s"))
         ratios = r if ratios is None else ratios.unionByName(r)
     season = ratios.groupBy("category", "month").agg(F.avg("_s").alias("_season"))
 

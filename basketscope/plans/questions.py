@@ -52,7 +52,7 @@ def category_list(spark: SparkSession, categories: Sequence[str]) -> DataFrame:
     unknown = sorted(set(categories) - set(model.CATEGORIES))
     if unknown:
         raise ValueError(f"unknown categories {unknown}; known: {model.CATEGORIES}")
-    return spark.createDataFrame([(c,) for c in categories], "category string")
+    return spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in categories]).cast("array<string>")).alias("category"))
 
 
 def monthly_totals(long: DataFrame, level: str = model.MID) -> DataFrame:

@@ -81,7 +81,7 @@ class DeliveryStream:
         """Upsert one micro-batch; refresh the totals of the months it touched."""
         parts = self.store.upsert(batch)
         if self.totals is not None and parts:
-            self.totals.replace(category_totals(self.store.read(parts)), batch_id, parts)
+            self.totals.replace(category_totals(self.store.read(parts)), parts)
 
     def current(self) -> DataFrame:
         return self.store.read()

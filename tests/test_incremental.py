@@ -84,7 +84,10 @@ def test_snapshot_of_a_month_that_became_empty(spark, tmp_path):
 
     jan = dt.date(2022, 1, 1)
     df = spark.createDataFrame([("DZ1", jan, "eggs", 1.0, 1)], incremental.DISTRICT_TOTALS_SCHEMA)
-    snaps.replace(df, 1, [(jan,)])
+    snaps.replace(df.withColumn("total_weight", df.total_weight + 9), [(jan,)])
+    snaps.replace(df, [(jan,)])
+    again = incremental.MonthlySnapshots(spark, str(tmp_path / "s"), incremental.DISTRICT_TOTALS_SCHEMA, ["month"])
+    assert [r["total_weight"] for r in again.read(["district_code", "month", "category"]).collect()] == [1.0]
     assert snaps.read(["district_code", "month", "category"]).count() == 1
-    snaps.replace(df.limit(0), 2, [(jan,)])
+    snaps.replace(df.limit(0), [(jan,)])
     assert snaps.read(["district_code", "month", "category"]).count() == 0
