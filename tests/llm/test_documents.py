@@ -105,6 +105,16 @@ def test_edit_distance_within_limits(spark):
     for edits in (1, 2, 3):
         same = line_dedup.edit_distance_within(F.col("a"), F.col("b"), edits) == (F.levenshtein("a", "b") <= edits)
         assert frame.filter(~same).count() == 0
+    part = line_dedup.differing_part(F.col("a"), F.col("b"))
+    assert frame.filter(F.levenshtein("a", "b") != F.levenshtein(part["a"], part["b"])).count() == 0
+
+
+def test_similar_lines_are_found_across_blocks(spark, monkeypatch):
+    texts = [f"Line {'abcdefghij'[i % 10]} of a notice that many pages repeat, {i // 10}" for i in range(60)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 7)
+    found = line_dedup.dedup_lines(frame).filter("n_removed = 0").select("own.doc_id").collect()
+    assert [r.doc_id for r in found] == [0]
 
 
 def test_repeated_and_similar_lines_go(spark):
