@@ -23,9 +23,9 @@ def calendar_window(group: Sequence[str], start: int, end: int, month_col: str =
     return Window.partitionBy(*group).orderBy(month_number(month_col)).rangeBetween(start, end)
 
 
-def previous_month_value(value: str, group: Sequence[str], month_col: str = "month") -> Column:
-    """The value one calendar month earlier in the same group, or NULL."""
-    return F.first(F.col(value)).over(calendar_window(group, -1, -1, month_col))
+def previous_month_value(value: str, group: Sequence[str], month_col: str = "month", months: int = 1) -> Column:
+    """The value ``months`` calendar months earlier in the same group, or NULL."""
+    return F.first(F.col(value)).over(calendar_window(group, -months, -months, month_col))
 
 
 def direction(delta: Column) -> Column:

@@ -215,23 +215,25 @@ def months_side_by_side(current: DataFrame, p: Period, categories: Sequence[str]
     return grouped.where(F.col("_months") == p.length).drop("_months")
 
 
-def children_of_area(long: DataFrame, lookup: DataFrame, month: dt.date, category: str = "eggs") -> DataFrame:
+def children_of_area(
+    small: DataFrame, mid: DataFrame, lookup: DataFrame, month: dt.date, category: str = "eggs"
+) -> DataFrame:
     """For one month and category, each lookup small area's weight next to its mid area's own weight."""
     sel = (F.col("month") == F.lit(month)) & (F.col("category") == category)
-    small = _small(long).where(sel).select(F.col("area_id").alias("small_id"), F.col("weight").alias("small_weight"))
-    mid = _mid(long).where(sel).select(F.col("area_id").alias("mid_id"), F.col("weight").alias("mid_weight"))
+    small = _small(small).where(sel).select(F.col("area_id").alias("small_id"), F.col("weight").alias("small_weight"))
+    mid = _mid(mid).where(sel).select(F.col("area_id").alias("mid_id"), F.col("weight").alias("mid_weight"))
     pairs = parent_child_pairs(lookup).join(small, "small_id")
     return pairs.join(mid, "mid_id", "left").select("mid_id", "small_id", "small_weight", "mid_weight")
 
 
-def level_reconciliation(long: DataFrame, lookup: DataFrame) -> DataFrame:
+def level_reconciliation(small: DataFrame, mid: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each lookup mid area's own weight against the sum of its small areas, per month and category."""
     pairs = parent_child_pairs(lookup)
-    small = _small(long).select(F.col("area_id").alias("small_id"), "month", "category", "weight")
+    small = _small(small).select(F.col("area_id").alias("small_id"), "month", "category", "weight")
     child = small.join(pairs, "small_id").groupBy("mid_id", "month", "category").agg(F.sum("weight").alias("child_total"))
     mids = pairs.select("mid_id").distinct()
     own = (
-        _mid(long)
+        _mid(mid)
         .select(F.col("area_id").alias("mid_id"), "month", "category", F.col("weight").alias("mid_weight"))
         .join(mids, "mid_id", "left_semi")
     )
@@ -374,12 +376,13 @@ def area_density_sales_job(spark, directory, year=2022, start_month=1):
 
 def children_of_area_job(spark, directory, month="2022-01", category="eggs"):
     m = parse_month(month)
-    long = curation.read_long(spark, directory, Period(m, 1), [category])
-    return children_of_area(long, tables.read_area_lookup(spark, directory), m, category)
+    small, mid = (curation.read_long(spark, directory, Period(m, 1), [category], level) for level in (model.SMALL, model.MID))
+    return children_of_area(small, mid, tables.read_area_lookup(spark, directory), m, category)
 
 
 def level_reconciliation_job(spark, directory):
-    return level_reconciliation(curation.read_long(spark, directory), tables.read_area_lookup(spark, directory))
+    small, mid = (curation.read_long(spark, directory, level=level) for level in (model.SMALL, model.MID))
+    return level_reconciliation(small, mid, tables.read_area_lookup(spark, directory))
 
 
 def mid_area_children_job(spark, directory):

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketscope import model
 from basketscope.functions.months import period
-from basketscope.operators.calendar import with_month_trend
+from basketscope.operators.calendar import previous_month_value, with_month_trend
 from basketscope.operators.ranking import COMPARE_DECIMALS, rank_top_k
 from basketscope.plans import curation
 from basketscope.sources import tables
@@ -149,10 +149,8 @@ def category_seasonality(dlong: DataFrame) -> DataFrame:
 def year_over_year_category(dlong: DataFrame) -> DataFrame:
     """Each category's monthly total against the same month a year earlier."""
     totals = category_monthly_totals(dlong)
-    prior = totals.select(
-        "category", F.add_months("month", 12).alias("month"), F.col("total_weight").alias("prior_year_weight")
-    )
-    j = totals.join(prior, ["category", "month"])
+    j = totals.withColumn("prior_year_weight", previous_month_value("total_weight", ["category"], months=12))
+    j = j.where(F.col("prior_year_weight").isNotNull())
     pct = F.when(F.col("prior_year_weight") != 0, 100 * (F.col("total_weight") - F.col("prior_year_weight")) / F.col("prior_year_weight"))
     return j.select("category", "month", "total_weight", "prior_year_weight", pct.alias("pct_change"))
 
@@ -191,6 +189,32 @@ def district_basket_size(current: DataFrame) -> DataFrame:
     )
 
 
+def representativeness_scaled_totals(current: DataFrame) -> DataFrame:
+    """Estimated sales to all residents per district, month and category.
+
+    A small area's weight is divided by the share of its residents that hold
+    a card.  Shares that are unknown, not above 0 or above 1 cannot be used:
+    those weights are summed as ``unscaled_weight`` and stay out of the estimate.
+    The twelve columns are summed before they become rows.
+    """
+    share = F.when((F.col("representativeness") > 0) & (F.col("representativeness") <= 1), F.col("representativeness"))
+
+    def totals(category: str) -> Column:
+        weight = F.col(model.measure_column(category))
+        return F.struct(
+            F.lit(category).alias("category"),
+            F.sum(weight).alias("total_weight"),
+            F.sum(weight / F.col("_share")).alias("estimated_weight"),
+            F.coalesce(F.sum(F.when(F.col("_share").isNull(), weight)), F.lit(0.0)).alias("unscaled_weight"),
+        )
+
+    small = current.where(F.col("area_level") == model.SMALL).withColumn("_share", share)
+    summed = small.groupBy(F.col("lad15cd").alias("district_code"), "month").agg(
+        F.array(*[totals(c) for c in model.CATEGORIES]).alias("_totals")
+    )
+    return summed.select("district_code", "month", F.inline("_totals")).where(F.col("total_weight").isNotNull())
+
+
 # -- jobs over a folder of tables -------------------------------------------------
 
 
@@ -244,6 +268,11 @@ def year_over_year_category_job(spark, directory):
     return year_over_year_category(_dlong(spark, directory))
 
 
+def representativeness_scaled_totals_job(spark, directory):
+    columns = ["lad15cd", "representativeness", *model.MEASURE_COLUMNS]
+    return representativeness_scaled_totals(curation.read_level_current(spark, directory, model.SMALL, columns=columns))
+
+
 def district_basket_size_job(spark, directory):
     columns = ["lad15cd", "num_transactions", *model.MEASURE_COLUMNS]
     return district_basket_size(curation.read_level_current(spark, directory, model.SMALL, columns=columns))
@@ -363,6 +392,19 @@ SELECT a.category, a.month, a.total_weight, b.total_weight AS prior_year_weight,
 FROM t a JOIN t b ON b.category = a.category AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
 """
 
+REPRESENTATIVENESS_SCALED_TOTALS_SQL = f"""
+WITH {_CTES},
+shares AS (
+    SELECT area_id, month, representativeness AS r, representativeness > 0 AND representativeness <= 1 AS usable
+    FROM current_rows WHERE area_level = 'small'
+)
+SELECT lad15cd AS district_code, month, category, sum(weight) AS total_weight,
+       sum(weight / r) FILTER (WHERE usable) AS estimated_weight,
+       coalesce(sum(weight) FILTER (WHERE usable IS NOT TRUE), 0.0) AS unscaled_weight
+FROM long_rows JOIN shares USING (area_id, month)
+WHERE area_level = 'small' GROUP BY ALL
+"""
+
 _ROW_TOTAL = " + ".join(f"coalesce({c}, 0)" for c in model.MEASURE_COLUMNS)
 
 DISTRICT_BASKET_SIZE_SQL = f"""

@@ -93,10 +93,13 @@ def _winners(long: DataFrame) -> DataFrame:
     return top_area_per_month(long, model.MID, 1).select("category", "month", F.col("area_id").alias("mid_id"))
 
 
-def top_child_of_top_area(long: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Q3: inside each month's winning mid area, the small area with the largest weight."""
-    children = _winners(long).join(parent_child_pairs(lookup), "mid_id")
-    small = _level(long, model.SMALL).select("category", "month", F.col("area_id").alias("small_id"), "weight")
+def top_child_of_top_area(small: DataFrame, mid: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Q3: inside each month's winning mid area, the small area with the largest weight.
+
+    ``small`` and ``mid`` are long rows holding at least that level; rows of the other are ignored.
+    """
+    children = _winners(mid).join(parent_child_pairs(lookup), "mid_id")
+    small = _level(small, model.SMALL).select("category", "month", F.col("area_id").alias("small_id"), "weight")
     candidates = children.join(small, ["category", "month", "small_id"])
     best = rank_top_k(candidates, ["category", "month", "mid_id"], "weight", 1, "_r")
     return best.select("category", "month", "mid_id", "small_id", "weight")
@@ -161,7 +164,7 @@ def quarter_sales_report(
         part(category_trend(long), "q1_trend", F.col("month"), null_text, "total_weight"),
         part(peak_month(long), "q1_peak", F.col("month"), null_text, "total_weight"),
         part(top_area_per_month(long), "q2", F.col("month"), F.col("area_id"), "weight"),
-        part(top_child_of_top_area(long, lookup), "q3", F.col("month"), F.col("small_id"), "weight"),
+        part(top_child_of_top_area(long, long, lookup), "q3", F.col("month"), F.col("small_id"), "weight"),
         part(top_area_total(long), "q4", null_date, F.col("mid_id"), "total_weight"),
         part(district_top_area(long, lookup, q5_prefix, 1), "q5", null_date, F.col("small_id"), "total_weight"),
         part(district_total(long, lookup, q6_prefix, categories), "q6", null_date, null_text, "total_weight"),
@@ -210,8 +213,8 @@ def top_area_per_month_job(spark, directory, year=2022, start_month=1, categorie
 
 
 def top_child_of_top_area_job(spark, directory, year=2022, start_month=1, categories=model.DEFAULT_CATEGORIES):
-    long = period_long(spark, directory, year, start_month, categories)
-    return top_child_of_top_area(long, tables.read_area_lookup(spark, directory))
+    small, mid = (period_long(spark, directory, year, start_month, categories, level) for level in (model.SMALL, model.MID))
+    return top_child_of_top_area(small, mid, tables.read_area_lookup(spark, directory))
 
 
 def top_area_total_job(spark, directory, year=2022, start_month=1, categories=model.DEFAULT_CATEGORIES):

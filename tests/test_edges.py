@@ -155,7 +155,7 @@ def test_empty_sales_give_empty_results_with_columns(spark, data_root):
     assert questions.category_trend(long).columns == ["category", "month", "total_weight", "delta", "direction"]
     assert questions.category_trend(long).count() == 0
     assert questions.top_area_per_month(long).count() == 0
-    assert questions.top_child_of_top_area(long, lookup).count() == 0
+    assert questions.top_child_of_top_area(long, long, lookup).count() == 0
     assert questions.peak_month_label(long).count() == 0
     assert {r["total_weight"] for r in questions.district_total(long, lookup, "Ash").collect()} == {0.0}
 

@@ -17,12 +17,12 @@ from basketscope.sources.supplier_csv import read_supplier_lookup, read_supplier
 from tests.frames import assert_same_rows
 
 LOOKUP = """LSOA11CD,MSOA11CD,LSOA11NM,MSOA11NM,LAD15NM
-S1,M1,Ealing 001A,Ealing 001,Ealing
-S2,M1,Ealing 001B,Ealing 001,Ealing
-S3,M2,Ealing 002A,Ealing 002,Ealing
-S4,M3,Richmond upon Thames 001A,Richmond upon Thames 001,Richmond upon Thames
-S5,M3,Richmond upon Thames 001B,Richmond upon Thames 001,Richmond upon Thames
-S6,M4,Camden 001A,Camden 001,Camden
+S1,M1,Ealwick 001A,Ealwick 001,Ealwick
+S2,M1,Ealwick 001B,Ealwick 001,Ealwick
+S3,M2,Ealwick 002A,Ealwick 002,Ealwick
+S4,M3,Richlow on Thane 001A,Richlow on Thane 001,Richlow on Thane
+S5,M3,Richlow on Thane 001B,Richlow on Thane 001,Richlow on Thane
+S6,M4,Camstead 001A,Camstead 001,Camstead
 """
 
 SALES = """Jan,lsoa,S1,1,10,4,10
@@ -136,7 +136,7 @@ def test_q2_best_mid_area_per_month(fixture_data):
 
 def test_q3_best_child_of_each_winner(fixture_data):
     long, lookup, _ = fixture_data
-    got = rows(questions.top_child_of_top_area(long, lookup), "category", "month", "mid_id", "small_id", "weight")
+    got = rows(questions.top_child_of_top_area(long, long, lookup), "category", "month", "mid_id", "small_id", "weight")
     want = [
         ("eggs", JAN, "M1", "S2", 3.0), ("eggs", FEB, "M1", "S1", 2.0), ("eggs", FEB, "M1", "S2", 2.0),
         ("eggs", FEB, "M2", "S3", 4.0), ("eggs", MAR, "M3", "S5", 2.0),
@@ -168,7 +168,7 @@ def test_q5_sums_then_ranks(fixture_data):
 
 def test_q6_counts_each_mid_area_once(fixture_data):
     long, lookup, _ = fixture_data
-    got = rows(questions.district_total(long, lookup, "Richmond"), "category", "total_weight")
+    got = rows(questions.district_total(long, lookup, "Richlow"), "category", "total_weight")
     assert_same_rows(got, [("eggs", 6.0), ("fruit_veg", 18.0), ("grains", 29.0)])
 
 

@@ -51,6 +51,15 @@ def test_period_reaches_the_scan(spark, data_root, name):
     assert "GreaterThanOrEqual(month,2022-01-01)" in text and "LessThan(month,2022-04-01)" in text
 
 
+@pytest.mark.parametrize(
+    "job", [questions.top_child_of_top_area_job, areas.children_of_area_job, areas.level_reconciliation_job]
+)
+def test_each_sales_table_is_scanned_once(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    for table in ("grocery_small", "grocery_mid"):
+        assert sum(line.startswith("Location") and table in line for line in text.splitlines()) == 1
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(questions.category_trend_job(spark, f"{data_root}/sf0.001"))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]

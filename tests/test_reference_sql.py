@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketscope.plans import areas, curation, districts, export, incremental, quality, questions
+from basketscope.plans import areas, curation, districts, export, incremental, quality, questions, sql_questions
 from basketscope.streaming import deliveries
 from tests.frames import assert_same_rows, duck_connection, duck_rows
 
@@ -63,6 +63,10 @@ CASES = {
     "category_seasonality": (districts.category_seasonality_job, districts.CATEGORY_SEASONALITY_SQL),
     "year_over_year_category": (districts.year_over_year_category_job, districts.YEAR_OVER_YEAR_CATEGORY_SQL),
     "district_basket_size": (districts.district_basket_size_job, districts.DISTRICT_BASKET_SIZE_SQL),
+    "representativeness_scaled_totals": (
+        districts.representativeness_scaled_totals_job, districts.REPRESENTATIVENESS_SCALED_TOTALS_SQL
+    ),
+    "mid_area_shares": (sql_questions.ask, sql_questions.MID_AREA_SHARES_SQL),
     "area_density_sales": (areas.area_density_sales_job, areas.AREA_DENSITY_SALES_SQL),
     "monthly_file_export": (export.monthly_file_export_job, export.MONTHLY_FILE_EXPORT_SQL),
     "merge_restated_deliveries": (incremental.merge_restated_deliveries, curation.CURATE_MONTHLY_SALES_SQL),
