@@ -117,6 +117,26 @@ def test_similar_lines_are_found_across_blocks(spark, monkeypatch):
     assert [r.doc_id for r in found] == [0]
 
 
+def test_long_lines_may_differ_by_more(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    lines = [prose(rng, rng.randint(8, 120)) for _ in range(150)]
+    lines += ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(rng.randint(60, 200))) for _ in range(50)]
+    for line in lines[:200]:
+        letters = list(line)
+        for _ in range(int(len(line) * rng.choice([0.02, 0.04, 0.07]))):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "e", "t"])
+        lines.append("".join(letters).strip())
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    a, b = frame.toDF("i", "a"), frame.toDF("j", "b")
+    allowed = F.greatest(F.lit(2), F.floor(F.greatest(F.length("a"), F.length("b")) / 20))
+    want = {r.j for r in a.join(b, F.col("i") < F.col("j")).filter(F.levenshtein("a", "b") <= allowed).select("j").distinct().collect()}
+    found = {r.own.doc_id for r in line_dedup.dedup_lines(frame).filter("n_removed > 0").collect()}
+    assert found <= want and len(want) > 100 and len(found) >= 0.99 * len(want)
+
+
 def test_repeated_and_similar_lines_go(spark):
     first = "This notice stands on every page of the site."
     texts = [f"Own words.\n{first}", f"{first}\nMore words.", f"Others.\n  {first.replace('site', 'sites')}\n\nEnd.", "No.", "Yo.", None, ""]
