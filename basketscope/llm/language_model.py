@@ -16,8 +16,8 @@ chunk, not with every occurrence, and no table of counts is ever broadcast.
 Words are runs between ASCII white space with A to Z in lower case; one end
 token closes each text.
 
-Odd input: null and empty texts consist of the end token; repeated rows
-count as often as they occur; with nothing to learn from, every word gets
+Odd input: null and empty texts consist of the end token; null ids stay null;
+repeated rows count as often as they occur; with nothing to learn from, every word gets
 the even share; an empty table gives an empty result; other columns are
 ignored.
 """
@@ -236,7 +236,7 @@ def _scores(tasks: int, total: int, distinct: int, weights: np.ndarray) -> Calla
                 base = np.add.reduceat(np.log10((word + 1) / (total + distinct + 1)), starts)
                 known = np.add.reduceat((word > 0).astype(np.int64), starts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (np.array(row["docs"], np.int64), chunk.sizes, known, base, model)],
+                    [pa.array(x) for x in (pa.array(row["docs"], pa.int64()), chunk.sizes, known, base, model)],
                     ["doc", "n_tokens", "n_known", "base_score", "score"],
                 )
 
@@ -251,7 +251,7 @@ def score(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_c
     the document's ``n_tokens`` words are among them.
     """
     tuning = F.pmod(F.xxhash64(id_column), F.lit(TUNING_SHARE)) == 0
-    part = F.when(~learn_from, SCORED).when(tuning, TUNING).otherwise(COUNTED)
+    part = F.when(~F.coalesce(learn_from, F.lit(False)), SCORED).when(tuning, TUNING).otherwise(COUNTED)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"), part.alias("part"))
     chunks = stored(rows.mapInArrow(_chunks, _CHUNK), "text-chunks")
     words = {x["part"]: x["words"] for x in chunks.groupBy("part").agg(F.sum("words").alias("words")).collect()}

@@ -228,9 +228,17 @@ def near_duplicates(
 
 
 def distinct_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each class of near duplicates, with all its columns."""
-    kept = near_duplicates(docs, id_column, text_column).filter("kept").select(id_column)
-    return docs.join(kept.distinct(), id_column).select(docs.columns).dropDuplicates([id_column])
+    """One document of each class of near duplicates, with all its columns: the one with the least id.
+
+    Rows are told apart by id and text, so null and repeated ids lose no text.
+    """
+    row = F.xxhash64(id_column, text_column).alias("row")
+    rows = docs.select(row, F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    classes = near_duplicates(rows, "row", "text").select("row", "class_id").distinct()
+    least = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least")
+    kept = rows.select("row", "id").join(classes, "row").groupBy("class_id").agg(least).select("least.row")
+    whole = docs.select(row, F.struct(*[docs[c] for c in docs.columns]).alias("own"))
+    return whole.join(kept, "row").dropDuplicates(["row"]).select("own.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -89,6 +89,21 @@ def test_blocks_find_the_same_links(docs, monkeypatch):
     assert sorted(map(tuple, shingle_join.near_duplicates(docs).collect())) == whole
 
 
+def test_null_and_repeated_ids_keep_their_texts(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(6)
+    a, b, c, d, e = (prose(rng, 40) for _ in range(5))
+    made = [(None, a), (None, b), (7, c), (7, d), (7, d), (9, c), (None, c + " end"), (8, e), (3, e), (None, None), (5, "")]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    want = [(None, a), (None, b), (7, c), (7, d), (3, e), (None, None), (5, "")]
+    found = [tuple(r) for r in shingle_join.distinct_documents(frame).collect()]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    scores = language_model.score(frame, F.col("doc_id") > 3).collect()
+    assert sorted((repr(r.doc_id), r.n_tokens) for r in scores) == sorted((repr(i), len(WORDS.findall(t or "")) + 1) for i, t in made)
+    assert {r.train_tokens for r in scores} == {sum(len(WORDS.findall(t)) + 1 for i, t in made if i and i > 3)}
+
+
 def test_edit_distance_within_limits(spark):
     from pyspark.sql import functions as F
 
