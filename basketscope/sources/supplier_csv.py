@@ -11,10 +11,14 @@ one scan whose schema is taken from the first file's header, with
 ``enforceSchema`` off, so a file of that level whose columns are in a
 different order fails instead of silently swapping values.  Different
 levels are read separately and combined with ``unionByName``.
+
+``load_supplier_files`` reads deliveries as they arrive, each in a folder
+named by its id.  There, every file may have its own column order.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketscope import model
-from basketscope.functions.months import MONTH_NAMES, period
+from basketscope.functions.measures import normalise_area_code, parse_measure
+from basketscope.functions.months import MONTH_NAMES, month_from_name, period
+from basketscope.sources.tables import SchemaMismatch
 
 EXPORT_COLUMNS = ["area_id", *model.MEASURE_COLUMNS, "num_transactions"]
 
@@ -37,6 +43,16 @@ EXPORT_READ_SCHEMA = T.StructType(
 )
 
 
+LOADED_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("area_level", T.StringType()),
+        T.StructField("month", T.DateType()),
+        *EXPORT_READ_SCHEMA.fields[:-2],
+    ]
+)
+
+
 def supplier_file_name(month, level: str) -> str:
     """``Jan_lsoa_grocery.csv`` for a January small-area file."""
     return f"{MONTH_NAMES[month.month - 1]}_{model.LEVEL_TO_SUPPLIER[level]}_grocery.csv"
@@ -91,6 +107,67 @@ def read_supplier_period(
     return out
 
 
+#: The delivery's folder, the month and the level in the path of a delivered file.
+DELIVERED_FILE = r"(\d+)/([A-Z][a-z]{2})_(lsoa|msoa)_grocery(?:_v\d+)?\.csv$"
+
+#: How the supplier quotes text that holds commas, quotes or line breaks.
+_QUOTED = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplier's files under ``folder``: (``path``, ``delivery_id``, ``month_number``, ``area_level``).
+
+    Other files are left out.  Only the folders are listed; no file is read.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
+    part = lambda i: F.regexp_extract("path", DELIVERED_FILE, i)
+    level = F.when(part(3) == model.LEVEL_TO_SUPPLIER[model.SMALL], model.SMALL).otherwise(model.MID)
+    return found.where(F.col("path").rlike(DELIVERED_FILE)).select(
+        "path", part(1).cast("long").alias("delivery_id"), month_from_name(part(2)).alias("month_number"), level.alias("area_level")
+    )
+
+
+def load_supplier_files(spark: SparkSession, folder: str, year: int = 2022, start_month: int = 1) -> DataFrame:
+    """The rows of all files delivered for three months from ``start_month``, repeated rows kept.
+
+    Files lie in one folder per delivery, ``<delivery_id>/<Mon>_<level>_grocery.csv``.  Their names carry
+    no year, so a month is dated by its place in the period.  Codes are normalised and measures parsed.
+    Columns go by the header of each file, in any order, and others than the needed ones are ignored; a
+    file that lacks one raises ``SchemaMismatch``.  A month without a file gives no rows.
+
+    Text may hold line breaks, so a file is read by one task.  Files with the same header share a scan.
+    """
+    p = period(year, start_month)
+    number = F.col("month_number").isin([m.month for m in p.months])
+    files = delivered_files(spark, folder).where(number).collect()  # one row per file of the period
+    by_header = defaultdict(list)
+    for file in files:
+        header = tuple(spark.read.options(**_QUOTED).csv(file["path"]).columns)
+        missing = [c for c in EXPORT_COLUMNS if c not in header]
+        if missing:
+            raise SchemaMismatch(f"{file['path']}: missing {missing}")
+        by_header[header].append(file["path"])
+
+    part = lambda i: F.regexp_extract("_metadata.file_path", DELIVERED_FILE, i)
+    dated = F.filter(F.array(*map(F.lit, p.months)), lambda m: F.month(m) == month_from_name(part(2)))
+    level = F.when(part(3) == model.LEVEL_TO_SUPPLIER[model.SMALL], model.SMALL).otherwise(model.MID)
+    loaded = spark.createDataFrame([], LOADED_SCHEMA)
+    for header, paths in by_header.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        rows = spark.read.schema(schema).options(**_QUOTED, enforceSchema=False).csv(paths)
+        loaded = loaded.unionByName(
+            rows.select(
+                part(1).cast("long").alias("delivery_id"),
+                level.alias("area_level"),
+                F.element_at(dated, 1).alias("month"),
+                normalise_area_code("area_id").alias("area_id"),
+                *[parse_measure(c).alias(c) for c in model.MEASURE_COLUMNS],
+                F.col("num_transactions").try_cast("long").alias("num_transactions"),
+            )
+        )
+    return loaded
+
+
 def read_supplier_lookup(spark: SparkSession, path: str) -> DataFrame:
     """The supplier's area lookup CSV (upper-case headers) with our lower-case column names.
 
