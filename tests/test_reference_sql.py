@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketscope.plans import areas, curation, districts, export, incremental, quality, questions, sql_questions
+from basketscope.plans import areas, completion, curation, districts, export, history, incremental, quality, questions, sql_questions
 from basketscope.streaming import deliveries
 from tests.frames import assert_same_rows, duck_connection, duck_rows
 
@@ -68,6 +68,8 @@ CASES = {
     ),
     "mid_area_shares": (sql_questions.ask, sql_questions.MID_AREA_SHARES_SQL),
     "area_density_sales": (areas.area_density_sales_job, areas.AREA_DENSITY_SALES_SQL),
+    "sales_version_history": (history.sales_version_history_job, history.SALES_VERSION_HISTORY_SQL),
+    "fill_missing_area_figures": (completion.fill_missing_area_figures_job, completion.FILL_MISSING_AREA_FIGURES_SQL),
     "monthly_file_export": (export.monthly_file_export_job, export.MONTHLY_FILE_EXPORT_SQL),
     "merge_restated_deliveries": (incremental.merge_restated_deliveries, curation.CURATE_MONTHLY_SALES_SQL),
     "refresh_restated_aggregates": (incremental.refresh_restated_aggregates, districts.DISTRICT_MONTHLY_TOTALS_SQL),
