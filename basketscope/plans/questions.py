@@ -16,7 +16,8 @@ For a start month, the questions are:
 6. What did all mid areas of a named district sell over the period
    (``district_total``)?
 
-``quarter_sales_report`` answers all six as one table.
+``quarter_sales_report`` answers all six as one table.  Columns named in
+``by`` tell several sets of rows apart; each set is answered on its own.
 
 The functions take the long rows (``curation.long_rows``) already cut to
 the period and categories.  Small and mid rows are never added together:
@@ -41,6 +42,7 @@ from basketscope.operators.hierarchy import district_mid_areas, district_small_a
 from basketscope.operators.ranking import COMPARE_DECIMALS, rank_top_k
 from basketscope.plans import curation
 from basketscope.sources import tables
+from basketscope.sources.workspace import new_work_dir
 
 
 def _level(long: DataFrame, level: str) -> DataFrame:
@@ -55,21 +57,21 @@ def category_list(spark: SparkSession, categories: Sequence[str]) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in categories]).cast("array<string>")).alias("category"))
 
 
-def monthly_totals(long: DataFrame, level: str = model.MID) -> DataFrame:
+def monthly_totals(long: DataFrame, level: str = model.MID, by: Sequence[str] = ()) -> DataFrame:
     """Total weight per category and month at one level."""
-    return _level(long, level).groupBy("category", "month").agg(F.sum("weight").alias("total_weight"))
+    return _level(long, level).groupBy(*by, "category", "month").agg(F.sum("weight").alias("total_weight"))
 
 
-def category_trend(long: DataFrame, level: str = model.MID) -> DataFrame:
+def category_trend(long: DataFrame, level: str = model.MID, by: Sequence[str] = ()) -> DataFrame:
     """Q1: monthly totals per category with the change from the previous calendar month."""
-    trend = with_month_trend(monthly_totals(long, level), ["category"])
-    return trend.select("category", "month", "total_weight", "delta", "direction")
+    trend = with_month_trend(monthly_totals(long, level, by), [*by, "category"])
+    return trend.select(*by, "category", "month", "total_weight", "delta", "direction")
 
 
-def peak_month(long: DataFrame, level: str = model.MID) -> DataFrame:
+def peak_month(long: DataFrame, level: str = model.MID, by: Sequence[str] = ()) -> DataFrame:
     """Q1: the month or months with the largest total of each category."""
-    peaks = rank_top_k(monthly_totals(long, level), ["category"], "total_weight", 1, "_r", COMPARE_DECIMALS)
-    return peaks.select("category", "month", "total_weight")
+    peaks = rank_top_k(monthly_totals(long, level, by), [*by, "category"], "total_weight", 1, "_r", COMPARE_DECIMALS)
+    return peaks.select(*by, "category", "month", "total_weight")
 
 
 def peak_month_label(long: DataFrame, level: str = model.MID) -> DataFrame:
@@ -82,15 +84,29 @@ def peak_month_label(long: DataFrame, level: str = model.MID) -> DataFrame:
     return grouped.select("category", F.array_join(F.transform("es", lambda x: x["entry"]), ", ").alias("peak_label"))
 
 
-def top_area_per_month(long: DataFrame, level: str = model.MID, k: int = 1) -> DataFrame:
+def top_area_per_month(long: DataFrame, level: str = model.MID, k: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Q2: the k best-selling areas per category and month, ties kept."""
-    rows = _level(long, level).select("category", "month", "area_id", "weight")
-    ranked = rank_top_k(rows, ["category", "month"], "weight", k, "area_rank")
-    return ranked.select("category", "month", "area_id", "weight", "area_rank")
+    rows = _level(long, level).select(*by, "category", "month", "area_id", "weight")
+    ranked = rank_top_k(rows, [*by, "category", "month"], "weight", k, "area_rank")
+    return ranked.select(*by, "category", "month", "area_id", "weight", "area_rank")
 
 
-def _winners(long: DataFrame) -> DataFrame:
-    return top_area_per_month(long, model.MID, 1).select("category", "month", F.col("area_id").alias("mid_id"))
+def _top_children(small: DataFrame, winners: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Q3 for the areas of ``winners``, the rows of ``top_area_per_month``."""
+    keys = [*by, "category", "month"]
+    children = winners.select(*keys, F.col("area_id").alias("mid_id")).join(parent_child_pairs(lookup), "mid_id")
+    small = _level(small, model.SMALL).select(*keys, F.col("area_id").alias("small_id"), "weight")
+    candidates = children.join(small, [*keys, "small_id"])
+    best = rank_top_k(candidates, [*keys, "mid_id"], "weight", 1, "_r")
+    return best.select(*keys, "mid_id", "small_id", "weight")
+
+
+def _period_totals(mid: DataFrame, winners: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Q4 for the areas of ``winners``, the rows of ``top_area_per_month``."""
+    keys = [*by, "category", "area_id"]
+    won = _level(mid, model.MID).join(winners.select(*keys).distinct(), keys, "left_semi")
+    totals = won.groupBy(*keys).agg(F.sum("weight").alias("total_weight"))
+    return totals.select(*by, "category", F.col("area_id").alias("mid_id"), "total_weight")
 
 
 def top_child_of_top_area(small: DataFrame, mid: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -98,42 +114,46 @@ def top_child_of_top_area(small: DataFrame, mid: DataFrame, lookup: DataFrame) -
 
     ``small`` and ``mid`` are long rows holding at least that level; rows of the other are ignored.
     """
-    children = _winners(mid).join(parent_child_pairs(lookup), "mid_id")
-    small = _level(small, model.SMALL).select("category", "month", F.col("area_id").alias("small_id"), "weight")
-    candidates = children.join(small, ["category", "month", "small_id"])
-    best = rank_top_k(candidates, ["category", "month", "mid_id"], "weight", 1, "_r")
-    return best.select("category", "month", "mid_id", "small_id", "weight")
+    return _top_children(small, top_area_per_month(mid), lookup, ())
 
 
 def top_area_total(long: DataFrame) -> DataFrame:
     """Q4: period total of every mid area that won at least one month of a category."""
-    winners = _winners(long).select("category", "mid_id").distinct()
-    mid = _level(long, model.MID).select("category", F.col("area_id").alias("mid_id"), "weight")
-    totals = mid.join(winners, ["category", "mid_id"], "left_semi").groupBy("category", "mid_id")
-    return totals.agg(F.sum("weight").alias("total_weight"))
+    return _period_totals(long, top_area_per_month(long), ())
 
 
-def district_top_area(long: DataFrame, lookup: DataFrame, prefix: str = "Ash", k: int = 1) -> DataFrame:
+def district_top_area(
+    long: DataFrame, lookup: DataFrame, prefix: str = "Ash", k: int = 1, by: Sequence[str] = ()
+) -> DataFrame:
     """Q5: the k small areas of the named districts with the largest period totals."""
     areas = district_small_areas(lookup, prefix)
-    small = _level(long, model.SMALL).select("category", F.col("area_id").alias("small_id"), "weight")
-    totals = small.join(areas, "small_id", "left_semi").groupBy("category", "small_id").agg(
+    small = _level(long, model.SMALL).select(*by, "category", F.col("area_id").alias("small_id"), "weight")
+    totals = small.join(areas, "small_id", "left_semi").groupBy(*by, "category", "small_id").agg(
         F.sum("weight").alias("total_weight")
     )
-    ranked = rank_top_k(totals, ["category"], "total_weight", k, "area_rank", COMPARE_DECIMALS)
-    return ranked.select("category", "small_id", "total_weight", "area_rank")
+    ranked = rank_top_k(totals, [*by, "category"], "total_weight", k, "area_rank", COMPARE_DECIMALS)
+    return ranked.select(*by, "category", "small_id", "total_weight", "area_rank")
 
 
 def district_total(
-    long: DataFrame, lookup: DataFrame, prefix: str = "Richlow", categories: Sequence[str] = model.DEFAULT_CATEGORIES
+    long: DataFrame,
+    lookup: DataFrame,
+    prefix: str = "Richlow",
+    categories: Sequence[str] = model.DEFAULT_CATEGORIES,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
-    """Q6: period total of all mid areas of the named districts per category, 0.0 when none."""
+    """Q6: period total of all mid areas of the named districts per category, 0.0 when none.
+
+    With ``runs``, each of its few rows is answered on its own.
+    """
+    by = runs.columns if runs else []
     areas = district_mid_areas(lookup, prefix)
-    mid = _level(long, model.MID).select("category", F.col("area_id").alias("mid_id"), "weight")
-    totals = mid.join(areas, "mid_id", "left_semi").groupBy("category").agg(F.sum("weight").alias("total_weight"))
-    cats = category_list(long.sparkSession, categories)
-    return cats.join(totals, "category", "left").select(
-        "category", F.coalesce("total_weight", F.lit(0.0)).alias("total_weight")
+    mid = _level(long, model.MID).select(*by, "category", F.col("area_id").alias("mid_id"), "weight")
+    totals = mid.join(areas, "mid_id", "left_semi").groupBy(*by, "category").agg(F.sum("weight").alias("total_weight"))
+    asked = category_list(long.sparkSession, categories)
+    asked = asked.join(F.broadcast(runs)) if runs else asked
+    return asked.join(totals, [*by, "category"], "left").select(
+        *by, "category", F.coalesce("total_weight", F.lit(0.0)).alias("total_weight")
     )
 
 
@@ -146,13 +166,22 @@ def quarter_sales_report(
     q5_prefix: str = "Ash",
     q6_prefix: str = "Richlow",
     categories: Sequence[str] = model.DEFAULT_CATEGORIES,
+    winners: DataFrame | None = None,
+    runs: DataFrame | None = None,
 ) -> DataFrame:
-    """All six answers as rows of (question, category, month, area_id, value)."""
+    """All six answers as rows of (question, category, month, area_id, value).
+
+    ``winners`` may hold the rows of ``top_area_per_month`` if they are known already.  ``runs`` lists sets
+    of rows that are reported side by side: ``long`` has its columns too, and so has the result.
+    """
     null_date = F.lit(None).cast("date")
     null_text = F.lit(None).cast("string")
+    by = runs.columns if runs else []
+    winners = top_area_per_month(long, by=by) if winners is None else winners
 
     def part(df: DataFrame, label: str, month, area, value: str) -> DataFrame:
         return df.select(
+            *by,
             F.lit(label).alias("question"),
             "category",
             month.alias("month"),
@@ -161,13 +190,13 @@ def quarter_sales_report(
         )
 
     parts = [
-        part(category_trend(long), "q1_trend", F.col("month"), null_text, "total_weight"),
-        part(peak_month(long), "q1_peak", F.col("month"), null_text, "total_weight"),
-        part(top_area_per_month(long), "q2", F.col("month"), F.col("area_id"), "weight"),
-        part(top_child_of_top_area(long, long, lookup), "q3", F.col("month"), F.col("small_id"), "weight"),
-        part(top_area_total(long), "q4", null_date, F.col("mid_id"), "total_weight"),
-        part(district_top_area(long, lookup, q5_prefix, 1), "q5", null_date, F.col("small_id"), "total_weight"),
-        part(district_total(long, lookup, q6_prefix, categories), "q6", null_date, null_text, "total_weight"),
+        part(category_trend(long, by=by), "q1_trend", F.col("month"), null_text, "total_weight"),
+        part(peak_month(long, by=by), "q1_peak", F.col("month"), null_text, "total_weight"),
+        part(winners, "q2", F.col("month"), F.col("area_id"), "weight"),
+        part(_top_children(long, winners, lookup, by), "q3", F.col("month"), F.col("small_id"), "weight"),
+        part(_period_totals(long, winners, by), "q4", null_date, F.col("mid_id"), "total_weight"),
+        part(district_top_area(long, lookup, q5_prefix, 1, by), "q5", null_date, F.col("small_id"), "total_weight"),
+        part(district_total(long, lookup, q6_prefix, categories, runs), "q6", null_date, null_text, "total_weight"),
     ]
     report = parts[0]
     for p in parts[1:]:
@@ -175,6 +204,24 @@ def quarter_sales_report(
     return report
 
 
+def write_report(
+    long: DataFrame, lookup: DataFrame, root: str, out_path: str, runs: DataFrame | None = None, **parameters
+) -> DataFrame:
+    """Write the report on ``long`` to ``out_path`` and read it back.
+
+    The long rows are curated once: they are first written under ``root`` by level, so that each part of
+    the report reads the level it needs, and so are the winning areas, which three parts share.
+    """
+    spark = long.sparkSession
+    by = runs.columns if runs else []
+    long.write.partitionBy("area_level").parquet(f"{root}/long")
+    long = spark.read.schema(long.schema).parquet(f"{root}/long")
+    top_area_per_month(long, by=by).write.parquet(f"{root}/winners")
+    report = quarter_sales_report(long, lookup, winners=spark.read.parquet(f"{root}/winners"), runs=runs, **parameters)
+    report.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path).select(*by, *REPORT_COLUMNS)
+
+
 def period_files(deliveries: DataFrame, year: int = 2022, start_month: int = 1) -> DataFrame:
     """The deliveries of the three months from ``start_month``/``year``, both levels, every sequence.
 
@@ -247,18 +294,13 @@ def quarter_sales_report_job(
 ):
     """Answer the six questions for one start month and write the report table.
 
-    Only the period's three months of both levels and the lookup are
-    read.  The long rows of the period are checkpointed once and shared
-    by all parts, so the delivered rows are curated a single time.
+    Only the period's three months of both levels and the lookup are read.
     """
-    from basketscope.sources.workspace import checkpoint_root, new_work_dir
-
-    checkpoint_root(spark)
-    long = period_long(spark, directory, year, start_month, categories).checkpoint(eager=True)
-    report = quarter_sales_report(long, tables.read_area_lookup(spark, directory), q5_prefix, q6_prefix, categories)
-    out_path = out_path or new_work_dir(spark, "quarter_sales_report")
-    report.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).select(*REPORT_COLUMNS)
+    root = new_work_dir(spark, "quarter_sales_report")
+    long = period_long(spark, directory, year, start_month, categories)
+    lookup = tables.read_area_lookup(spark, directory)
+    chosen = {"q5_prefix": q5_prefix, "q6_prefix": q6_prefix, "categories": categories}
+    return write_report(long, lookup, root, out_path or f"{root}/report", **chosen)
 
 
 # -- reference SQL (DuckDB), for the default parameters ---------------------------
