@@ -172,7 +172,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def curate_monthly_sales_job(spark: SparkSession, directory: str, out_path: str | None = None) -> DataFrame:
-    """Curate both levels from ``directory``, write the table partitioned by level and month, read it back."""
+    """Curate both levels from ``directory``, write the table partitioned by level and month, read it back.
+
+    A file that lacks a column, or has another type for it, raises ``SchemaMismatch``.
+    """
+    for name in ("grocery_small", "grocery_mid"):
+        tables.check_every_file(spark, tables.table_path(directory, name), model.RAW_SALES_SCHEMA)
     out_path = out_path or new_work_dir(spark, "curate_monthly_sales")
     write_partitioned(read_current(spark, directory), out_path, ["area_level", "month"])
     return spark.read.parquet(out_path).select(*model.CURRENT_COLUMNS)

@@ -21,6 +21,8 @@ version of every month.  Other months are not touched.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +93,8 @@ class CurrentTableStore:
 
         A delivered row is appended unless the store already holds a row
         of its key that is as new or newer: one anti join against the
-        stored rows of the touched partitions, then an append.
+        stored rows of the touched partitions, then an append of the latest
+        row of each key, so copies are not stored.
         ``parts`` may name the (level, month) partitions the rows belong
         to when the caller knows them; otherwise they are found with a
         small distinct query (at most levels x months values).
@@ -105,7 +108,7 @@ class CurrentTableStore:
         stored = self.stored_rows(parts).select(*KEY, F.struct(*ORDER).alias("_stored")).alias("s")
         on = [F.col(f"i.{k}") == F.col(f"s.{k}") for k in KEY]
         on.append(F.col("s._stored") >= F.struct(*[F.col(f"i.{c}") for c in ORDER]))
-        newer = incoming.join(stored, on, "left_anti")
+        newer = latest_per_key(incoming.join(stored, on, "left_anti"), KEY, ORDER).select(*STORED_COLUMNS)
         newer.write.mode("append").partitionBy("area_level", "month").parquet(self.rows_path)
         return list(parts)
 
@@ -208,9 +211,12 @@ def wave_rows(small_raw: DataFrame, mid_raw: DataFrame, wave: Sequence) -> tuple
     parts = [(model.SUPPLIER_TO_LEVEL[d["area_level"]], d["month"]) for d in wave]
     frames = []
     for level, raw in ((model.SMALL, small_raw), (model.MID, mid_raw)):
-        ids = [d["delivery_id"] for d in wave if model.SUPPLIER_TO_LEVEL[d["area_level"]] == level]
-        if ids:
-            frames.append(curation.tag_level(raw.where(F.col("delivery_id").isin(ids)), level))
+        own = [d for d in wave if model.SUPPLIER_TO_LEVEL[d["area_level"]] == level]
+        if own:
+            # One month per delivery: rows of its other months, if any, are not in the log.
+            logged = [(F.col("month") == d["month"]) & (F.col("delivery_id") == d["delivery_id"]) for d in own]
+            months = F.col("month").isin(sorted({d["month"] for d in own}))  # reaches the scan
+            frames.append(curation.tag_level(raw.where(months & functools.reduce(operator.or_, logged)), level))
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
@@ -218,10 +224,11 @@ def wave_rows(small_raw: DataFrame, mid_raw: DataFrame, wave: Sequence) -> tuple
 
 
 def unlogged_rows(small_raw: DataFrame, mid_raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Raw rows of deliveries that the log does not name, tagged by level."""
-    logged = deliveries.select("delivery_id").distinct()
-    rows = curation.tag_level(small_raw, model.SMALL).unionByName(curation.tag_level(mid_raw, model.MID))
-    return rows.join(logged, "delivery_id", "left_anti").select(*rows.columns)
+    """Raw rows whose delivery the log does not name with their level and month, tagged by level."""
+    level = F.when(F.col("area_level") == model.LEVEL_TO_SUPPLIER[model.SMALL], model.SMALL).otherwise(model.MID)
+    logged = deliveries.select("delivery_id", "month", level.alias("area_level")).distinct()
+    rows = curation.union_area_levels(small_raw, mid_raw)
+    return rows.join(F.broadcast(logged), ["delivery_id", "month", "area_level"], "left_anti").select(*rows.columns)
 
 
 def merge_restated_deliveries(

@@ -9,12 +9,17 @@ footers.  Columns are always bound by name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketscope import model
 from basketscope.functions.months import Period
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """The files do not carry the declared columns and types."""
@@ -46,6 +51,18 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: st
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Check the stored schema of each Parquet file at ``path`` on its own.
+
+    Spark takes a table's schema from one of its files, and fills columns that others lack with NULLs.
+    Each file's footer is read by a small Spark task, several at a time.
+    """
+    files = [unquote(f) for f in spark.read.schema(schema).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(found, schema, file)
+
+
 def table_path(directory: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{directory.rstrip('/')}/{name}.parquet"

@@ -220,3 +220,14 @@ def test_density_is_null_for_unknown_or_zero_area(spark):
     current = curation.current_rows(curation.tag_level(raw, model.SMALL))
     got = {r["area_id"]: (r["total_weight"], r["weight_per_sq_km"]) for r in area_density_sales(current, period(2022, 1)).collect()}
     assert got == {"LS1": (30.0, 15.0), "LS2": (5.0, None)}
+
+
+def test_a_column_missing_from_one_file_stops_curation(spark, tmp_path):
+    whole = raw_frame(spark, [raw_row("LS1", JAN, eggs="1")]).coalesce(1)
+    for name in ("grocery_small", "grocery_mid"):
+        whole.write.parquet(f"{tmp_path}/{name}.parquet")
+        whole.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    assert curation.curate_monthly_sales_job(spark, str(tmp_path)).count() == 2
+    whole.drop("f_fish_weight").write.mode("append").parquet(f"{tmp_path}/grocery_mid.parquet")
+    with pytest.raises(tables.SchemaMismatch, match="f_fish_weight"):
+        curation.curate_monthly_sales_job(spark, str(tmp_path))

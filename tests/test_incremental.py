@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from basketscope import model
 from basketscope.plans import curation, districts, incremental
 from basketscope.sources import tables
 from tests.deliveries_fixture import write_tables
@@ -30,6 +31,20 @@ def test_merge_equals_curated_table(spark, folder, tmp_path):
     assert eggs[("LS1", 1)] == 1.5 and eggs[("LS3", 1)] is None
 
 
+def test_rows_logged_under_another_level_or_month_are_kept(spark, folder, tmp_path):
+    from tests.deliveries_fixture import DELIVERIES, FEB
+
+    # The log names delivery 102 (mid areas of January) as one of small areas, and 101 with another month.
+    log = [(d[0], d[1], "lsoa" if d[0] == 102 else d[2], FEB if d[0] == 101 else d[3], *d[4:]) for d in DELIVERIES]
+    spark.createDataFrame(log, model.DELIVERIES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/other/deliveries.parquet")
+    for name in ("grocery_small", "grocery_mid"):
+        os.symlink(f"{folder}/{name}.parquet", f"{tmp_path}/other/{name}.parquet")
+    got = incremental.merge_restated_deliveries(spark, f"{tmp_path}/other", str(tmp_path / "store"))
+    assert_same_rows([tuple(r) for r in got.collect()], current_of(spark, folder))
+    stored = incremental.CurrentTableStore(spark, str(tmp_path / "store")).stored_rows()
+    assert stored.count() == stored.distinct().count()
+
+
 def test_reapplying_changes_nothing(spark, folder, tmp_path):
     store_path = str(tmp_path / "store")
     incremental.merge_restated_deliveries(spark, folder, store_path)
