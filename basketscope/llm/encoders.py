@@ -34,8 +34,8 @@ SLICE_BYTES = 8 << 20
 class Encoder:
     """Encodes Arrow arrays of texts; the ids of parts seen before are looked up."""
 
-    def __init__(self, encode: Encode, marks: str = ""):
-        self._encode = encode
+    def __init__(self, encode: Encode, marks: str = "", kept_parts: int = KEPT_PARTS):
+        self._encode, self._kept_parts = encode, kept_parts
         self._marks = np.isin(np.arange(256), [*map(ord, marks)])
         self._forget()
 
@@ -44,7 +44,7 @@ class Encoder:
 
     def _ids_of(self, parts: pa.Array) -> pa.ListArray:
         """The ids of distinct parts."""
-        if len(self._parts) > KEPT_PARTS:
+        if len(self._parts) > self._kept_parts:
             self._forget()
         at = pc.index_in(parts, value_set=self._parts).fill_null(-1).to_numpy().copy()
         new = at < 0
@@ -72,7 +72,7 @@ def read_file(name: str) -> bytes:
 
 
 @functools.lru_cache(maxsize=2)
-def tokenizer_encoder(spec: bytes, special_is_text: bool = False) -> Encoder:
+def tokenizer_encoder(spec: bytes, special_is_text: bool = False, kept_parts: int = KEPT_PARTS) -> Encoder:
     """Encoder of a tokenizers file; with ``special_is_text``, special tokens in texts are plain text."""
     from tokenizers import Tokenizer
 
@@ -83,7 +83,7 @@ def tokenizer_encoder(spec: bytes, special_is_text: bool = False) -> Encoder:
     loaded.encode_special_tokens = special_is_text
     special = "" if special_is_text else "".join(x.content for x in loaded.get_added_tokens_decoder().values())
     marks = "".join(x for x in map(chr, range(128)) if not x.isalnum() and x not in special)
-    return Encoder(lambda texts: [x.ids for x in loaded.encode_batch_fast(texts, add_special_tokens=False)], marks)
+    return Encoder(lambda texts: [x.ids for x in loaded.encode_batch_fast(texts, add_special_tokens=False)], marks, kept_parts)
 
 
 @functools.lru_cache(maxsize=2)
@@ -95,7 +95,7 @@ def piece_processor(model: bytes):
 
 
 @functools.lru_cache(maxsize=2)
-def piece_encoder(model: bytes) -> Encoder:
+def piece_encoder(model: bytes, kept_parts: int = KEPT_PARTS) -> Encoder:
     """Encoder of a sentencepiece file for texts that begin with the space that the model would add."""
     loaded = piece_processor(model)
     space = [loaded.piece_to_id("▁")]
@@ -104,7 +104,7 @@ def piece_encoder(model: bytes) -> Encoder:
         found = loaded.encode([x[1:] for x in texts], num_threads=1)
         return [ids or space * len(text) for ids, text in zip(found, texts)]
 
-    return Encoder(encode)
+    return Encoder(encode, kept_parts=kept_parts)
 
 
 def _parts(texts: pa.Array, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -132,7 +132,7 @@ def _offsets(sizes: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
 
 
-def in_slices(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in slices of at most SLICE_BYTES of text, or of one longer text."""
-    for first, last in pieces(text_buffer(batch.column(text_column))[1], SLICE_BYTES):
+def in_slices(batch: pa.RecordBatch, text_column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in slices of at most ``most`` bytes of text, or of one longer text."""
+    for first, last in pieces(text_buffer(batch.column(text_column))[1], most):
         yield batch.slice(first, last - first)

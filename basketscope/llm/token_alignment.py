@@ -32,12 +32,18 @@ from pyspark.sql import functions as F
 from basketscope.llm.blocks import stored
 from basketscope.llm.bpe import Vocabulary
 from basketscope.llm.encoders import in_slices, piece_encoder, piece_processor, read_file, tokenizer_encoder
-from basketscope.llm.word_hashes import text_buffer
+from basketscope.llm.word_hashes import pieces, text_buffer
 
 ALIGNED = (
     "id {id}, n_a long, n_b long, n_groups long, n_links long, groups string, linked_a array<int>, linked_b array<int>"
 )
 
+#: Bytes of text that are encoded and then aligned together, if they are of more than one text, and
+#: distinct parts that each encoder keeps.  A task has two encoders, so these are small.
+ENCODED_BYTES = 2 << 20
+ALIGNED_BYTES = 1 << 18
+KEPT_PARTS = 300_000
+
 
 @functools.lru_cache(maxsize=2)
 def _byte_level_strings(spec: bytes) -> pa.Array:
@@ -95,15 +101,30 @@ def _ends(lists: pa.ListArray, strings: pa.Array) -> pa.Table:
     return pa.table({"text": text, "end": ends, "at": pa.array(np.arange(len(ids), dtype=np.int32))})
 
 
-def align(texts: pa.Array, spec: bytes, model: bytes) -> dict[str, pa.Array]:
-    """The columns of ALIGNED after the id, for a batch of texts."""
+def _repacked(lists: pa.ListArray, kept: np.ndarray) -> pa.ListArray:
+    """``lists`` with offsets from 0 on, and empty where not ``kept``."""
+    if not kept.all():
+        lists = pc.if_else(pa.array(kept), lists, pa.scalar([], lists.type))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lists.value_lengths())), pa.int32()), lists.flatten())
+
+
+def align(texts: pa.Array, spec: bytes, model: bytes) -> Iterator[dict[str, pa.Array]]:
+    """The columns of ALIGNED after the id, for runs of ``texts`` in order.
+
+    Tokens take many times the memory of their text, so they are aligned in runs of ALIGNED_BYTES.
+    """
     texts = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""))
-    a, b = tokenizer_encoder(spec, special_is_text=True)(texts), piece_encoder(model)(texts)
-    strings_a, strings_b = _byte_level_strings(spec), _piece_strings(model)
+    a, b = tokenizer_encoder(spec, True, KEPT_PARTS)(texts), piece_encoder(model, KEPT_PARTS)(texts)
+    for first, last in pieces(text_buffer(texts)[1], ALIGNED_BYTES):
+        yield _aligned(*(x.slice(first, last - first) for x in (texts, a, b)), _byte_level_strings(spec), _piece_strings(model))
+
+
+def _aligned(texts: pa.Array, a: pa.ListArray, b: pa.ListArray, strings_a: pa.Array, strings_b: pa.Array) -> dict[str, pa.Array]:
+    """The columns for texts with their token lists ``a`` and ``b``, whose ids stand for ``strings_a`` and ``strings_b``."""
+    all_ = np.ones(len(texts), bool)
+    a, b = _repacked(a, all_), _repacked(b, all_)
     whole = _same(texts, a, strings_a) & _same(texts, b, strings_b)
-    if not whole.all():
-        a, b = (pc.if_else(pa.array(whole), x, pa.scalar([], x.type)) for x in (a, b))
-        a, b = (pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(x.value_lengths())), pa.int32()), x.flatten()) for x in (a, b))
+    a, b = _repacked(a, whole), _repacked(b, whole)
 
     keys = ["text", "end"]
     met = _ends(a, strings_a).join(_ends(b, strings_b), keys, join_type="inner", right_suffix="_b", use_threads=False)
@@ -149,9 +170,12 @@ def aligned_documents(docs: DataFrame, spec: bytes, model: bytes, id_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in in_slices(batch, "text"):
-                columns = align(part.column("text"), spec, model)
-                yield pa.RecordBatch.from_arrays([part.column("id"), *columns.values()], ["id", *columns])
+            for part in in_slices(batch, "text", ENCODED_BYTES):
+                first = 0
+                for columns in align(part.column("text"), spec, model):
+                    ids = part.column("id").slice(first, len(columns["n_a"]))
+                    first += len(ids)
+                    yield pa.RecordBatch.from_arrays([ids, *columns.values()], ["id", *columns])
 
     return rows.mapInArrow(run, ALIGNED.format(id=rows.schema["id"].dataType.simpleString()))
 

@@ -90,7 +90,8 @@ def aligned(texts):
     return [(*f[:3], len(own), f[3], sum(counts[x] == most[x[1]] for x in own), sum(counts[x] for x in own)) for f, own in zip(found, links)]
 
 
-def test_alignment_matches_token_by_token(docs, texts):
+def test_alignment_matches_token_by_token(docs, texts, monkeypatch):
+    monkeypatch.setattr(token_alignment, "ALIGNED_BYTES", 3000)
     files = (encoders.read_file(x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     found = token_alignment.aligned_documents(docs, *files).cache()
     pairs = token_alignment.pair_counts(found)
@@ -103,7 +104,7 @@ def test_alignment_matches_token_by_token(docs, texts):
 def test_alignment_worked_by_hand():
     # "▁" in a text stands for itself, which the second tokenizer cannot give back.
     files = [encoders.read_file(x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    found = token_alignment.align(pa.array(["a", "a▁", None]), *files)
+    (found,) = token_alignment.align(pa.array(["a", "a▁", None]), *files)
     first, second = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), encoders.piece_processor(files[1])
     assert found["groups"].to_pylist() == [f"{first.token_to_id('Ġa')}|{second.piece_to_id('▁a')}", "", ""]
     assert found["n_links"].to_pylist() == [1, 0, 0]
