@@ -20,6 +20,7 @@ task; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -44,6 +45,9 @@ ENCODED_BYTES = 2 << 20
 ALIGNED_BYTES = 1 << 18
 KEPT_PARTS = 300_000
 
+#: Links counted or looked up together.
+RUN_LINKS = 1 << 19
+
 
 @functools.lru_cache(maxsize=2)
 def _byte_level_strings(spec: bytes) -> pa.Array:
@@ -180,11 +184,18 @@ def aligned_documents(docs: DataFrame, spec: bytes, model: bytes, id_column: str
     return rows.mapInArrow(run, ALIGNED.format(id=rows.schema["id"].dataType.simpleString()))
 
 
+def _in_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs of at most RUN_LINKS links, or of one row with more."""
+    sizes = batch.column("linked_a").value_lengths().to_numpy()
+    for first, last in pieces(np.append(0, np.cumsum(sizes, dtype=np.int64)), RUN_LINKS):
+        yield batch.slice(first, last - first)
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(``a``, ``b``, ``n``): how many links of all ``aligned`` rows hold each pair of ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_in_runs, batches)):
             links = pa.table({"a": batch.column("linked_a").flatten(), "b": batch.column("linked_b").flatten()})
             found = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             yield from found.select(["a", "b", "count_all"]).rename_columns(["a", "b", "n"]).to_batches()
@@ -208,7 +219,7 @@ def with_link_counts(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = known.value
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_in_runs, batches)):
             a, b = batch.column("linked_a"), batch.column("linked_b").flatten().to_numpy()
             links, place = np.unique(a.flatten().to_numpy().astype(np.int64) << 32 | b, return_inverse=True)
             at = np.searchsorted(keys, links)[place]
