@@ -132,6 +132,12 @@ def _offsets(sizes: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
 
 
+def free_encoders() -> None:
+    """Free the models and kept parts of this worker, which would live on into later stages."""
+    for cached in (tokenizer_encoder, piece_encoder, piece_processor):
+        cached.cache_clear()
+
+
 def in_slices(batch: pa.RecordBatch, text_column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in slices of at most ``most`` bytes of text, or of one longer text."""
     for first, last in pieces(text_buffer(batch.column(text_column))[1], most):

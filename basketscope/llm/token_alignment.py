@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from basketscope.llm.blocks import stored
 from basketscope.llm.bpe import Vocabulary
-from basketscope.llm.encoders import in_slices, piece_encoder, piece_processor, read_file, tokenizer_encoder
+from basketscope.llm.encoders import free_encoders, in_slices, piece_encoder, piece_processor, read_file, tokenizer_encoder
 from basketscope.llm.word_hashes import pieces, text_buffer
 
 ALIGNED = (
@@ -43,10 +43,10 @@ ALIGNED = (
 #: distinct parts that each encoder keeps.  A task has two encoders, so these are small.
 ENCODED_BYTES = 2 << 20
 ALIGNED_BYTES = 1 << 18
-KEPT_PARTS = 300_000
+KEPT_PARTS = 200_000
 
 #: Links counted or looked up together.
-RUN_LINKS = 1 << 19
+RUN_LINKS = 1 << 18
 
 
 @functools.lru_cache(maxsize=2)
@@ -173,6 +173,7 @@ def aligned_documents(docs: DataFrame, spec: bytes, model: bytes, id_column: str
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())  # gives freed memory back sooner
         for batch in batches:
             for part in in_slices(batch, "text", ENCODED_BYTES):
                 first = 0
@@ -195,6 +196,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """(``a``, ``b``, ``n``): how many links of all ``aligned`` rows hold each pair of ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in itertools.chain.from_iterable(map(_in_runs, batches)):
             links = pa.table({"a": batch.column("linked_a").flatten(), "b": batch.column("linked_b").flatten()})
             found = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
@@ -218,6 +220,7 @@ def with_link_counts(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
     own = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         keys, counts, best = known.value
         for batch in itertools.chain.from_iterable(map(_in_runs, batches)):
             a, b = batch.column("linked_a"), batch.column("linked_b").flatten().to_numpy()
