@@ -51,6 +51,15 @@ ASIDE_WORDS = set(
 )
 MAIN_TAGS = {"article", "main"}
 
+#: Of these words, the ones that can also describe the layout or topic of an element that holds the article.
+LAYOUT_WORDS = set(
+    "banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation notice notices pagination share "
+    "sharing sidebar social subscribe toolbar widget".split()
+)
+
+#: Class names that say what an element has beside it, such as with-sidebar.
+_BESIDE = re.compile(r"\b(?:with|without|no|has)[-_]\S+", re.I)
+
 #: Hosts up to this number are broadcast with their wrappers; more are joined.
 BROADCAST_HOSTS = 20_000
 
@@ -70,7 +79,7 @@ SLOT = "#"
 
 def _label(name: str, attributes: str) -> str:
     """An element's name, with the words of its class, id and role."""
-    words = sorted({w for found in _NAMES.findall(attributes) for w in re.findall(r"[a-z]+", "".join(found).lower())})
+    words = sorted({w for found in _NAMES.findall(attributes) for w in re.findall(r"[a-z]+", _BESIDE.sub("", "".join(found)).lower())})
     return ".".join([name, *words])
 
 
@@ -178,20 +187,26 @@ def align(a: list[str], b: list[str]) -> list[str]:
 
 
 def main_slots(slots: Iterable[str]) -> set[str]:
-    """The slots of an article: those inside one if there is any, without what is set aside."""
+    """The slots of an article: those inside one if there is any, without what is set aside.
+
+    If every article would be set aside, words of LAYOUT_WORDS count no more on articles and what holds them.
+    """
+    slots = set(slots)
+    labels = {slot: [x.split(".") for x in slot.rstrip(SLOT).split("/")] for slot in slots}
+    mains = {slot: max((i for i, x in enumerate(own) if x[0] in MAIN_TAGS), default=-1) for slot, own in labels.items()}
 
-    def aside(slot: str) -> bool:
+    def aside(slot: str, layout: set[str]) -> bool:
         inside = False
-        for label in slot.rstrip(SLOT).split("/"):
-            name, *words = label.split(".")
-            if not (inside and name == "header") and (name in ASIDE_TAGS or ASIDE_WORDS & set(words)):
+        for i, (name, *words) in enumerate(labels[slot]):
+            marks = ASIDE_WORDS - layout if i <= mains[slot] else ASIDE_WORDS
+            if not (inside and name == "header") and (name in ASIDE_TAGS or marks & set(words)):
                 return True
             inside |= name in MAIN_TAGS
         return False
 
-    kept = {x for x in slots if not aside(x)}
-    inside = {x for x in kept if any(label.split(".")[0] in MAIN_TAGS for label in x.split("/"))}
-    return inside or kept
+    kept = {x for x in slots if not aside(x, set())}
+    articles = {x for x in slots if mains[x] >= 0}
+    return kept & articles or {x for x in articles if not aside(x, LAYOUT_WORDS)} or kept
 
 
 def text_of(page: str, slots: set[str]) -> str:

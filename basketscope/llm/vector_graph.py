@@ -14,9 +14,10 @@ If too many are missing, the search is repeated with twice the overlap.
 
 Copies of a vector are one vector throughout, with a number of copies.
 
-Odd input: vectors that are null, zero, of another length than most, or with
-null or non-finite components link with nothing; repeated ids are separate
-vectors; an empty table gives an empty result; other columns are ignored.
+Odd input: vectors that are null, zero, or with null or non-finite components
+link with nothing; vectors of different lengths don't link, and each length is
+searched on its own; repeated ids are separate vectors; an empty table gives an
+empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -246,6 +247,20 @@ def audit(distinct: DataFrame, links: DataFrame, n: int, similarity: float) -> f
     return sum(x["links"] for x in chosen) / total if total else 1.0
 
 
+def _classes(valid: DataFrame, similarity: float) -> DataFrame:
+    """(``item``, ``class_id``, ``n_links``) of vectors of one length."""
+    items = valid.select("item", F.xxhash64("vector").alias("node"), "vector")
+    items = stored(items.mapInArrow(_packed, "item long, node long, vector binary"), "vectors")
+    distinct = stored(items.groupBy("node").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct-vectors")
+    n = distinct.count()
+    centres, overlap = _centres(distinct, n), OVERLAP
+    links = _links(distinct, centres, overlap, similarity)
+    while overlap < len(centres) and audit(distinct, links, n, similarity) < RECALL:
+        overlap *= 2
+        links = _links(distinct, centres, overlap, similarity)
+    return classes_of(items.select("item", "node"), links)
+
+
 def near_vectors(
     rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -254,20 +269,11 @@ def near_vectors(
     """
     valid = _valid(rows.select(F.col(id_column).cast("long").alias("item"), F.col(vector_column)), vector_column)
     sizes = valid.filter("vector is not null").groupBy(F.size("vector").alias("size")).count()
-    usual = sizes.orderBy(F.desc("count"), "size").first()
-    usable = F.coalesce(F.size("vector") == (usual["size"] if usual else 0), F.lit(False))
-    items = valid.filter(usable).select("item", F.xxhash64("vector").alias("node"), "vector")
-    items = stored(items.mapInArrow(_packed, "item long, node long, vector binary"), "vectors")
-    distinct = stored(items.groupBy("node").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct-vectors")
-    n = distinct.count()
+    shared = [r["size"] for r in sizes.filter("count > 1").orderBy("size").collect()]  # one row per vector length
+    usable = F.coalesce(F.size("vector").isin(shared), F.lit(False))
     alone = valid.filter(~usable).select("item", F.col("item").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    if n:
-        centres, overlap = _centres(distinct, n), OVERLAP
-        links = _links(distinct, centres, overlap, similarity)
-        while overlap < len(centres) and audit(distinct, links, n, similarity) < RECALL:
-            overlap *= 2
-            links = _links(distinct, centres, overlap, similarity)
-        alone = classes_of(items.select("item", "node"), links).union(alone)
+    for size in shared:
+        alone = _classes(valid.filter(F.size("vector") == size), similarity).union(alone)
     return alone.select(
         F.col("item").alias(id_column),
         "n_links",

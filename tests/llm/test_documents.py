@@ -161,6 +161,13 @@ def test_repeated_and_similar_lines_go(spark):
     assert [found[i] for i in range(len(texts))] == want
 
 
+def test_equal_lines_under_one_id_are_told_apart(spark):
+    line = "The same line stands in both."
+    made = [(None, f"{line}\nfirst"), (None, f"{line}\nsecond"), (1, f"{line}\nthird"), (1, f"{line}\nfourth")]
+    found = line_dedup.dedup_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(r.n_removed for r in found) == [0, 1, 1, 1]
+
+
 def test_packing_keeps_every_word(docs, rows):
     found = packing.pack(docs, longest=100, batch_words=400, buckets=4).collect()
     assert sum(r.n_words for r in found) == sum(len(WORDS.findall(t or "")) for _, t in rows)

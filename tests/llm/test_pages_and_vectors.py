@@ -20,11 +20,31 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in found} == want
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    around = [
+        '<div class="with-sidebar"><article>{}</article><div class="sidebar">more</div></div>',
+        '<div id="no-header"><article>{}</article></div><div id=comments><article class=comment>First!</article></div>',
+        '<article class="post social-science">{}</article><footer>us</footer>',
+        '<div class="page-header-menu"><main>{}</main></div><nav>Home</nav>',
+        '<div class="has-nav wide"><p>{}</div><div class="nav">Home</div>',
+        '<article>{}</article><div class="sidebar"><article>Teaser</article></div>',
+    ]
+    pages = [(i, f"http://site{i}.test/", x.format("<p>Own text")) for i, x in enumerate(around)]
+    found = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id")
+    assert [r.text for r in found.collect()] == ["Own text"] * len(around)
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     a, b = page_text.fold("<ul> li# li# li# </ul> p#".split()), "<ul> li# </ul> h# p#".split()
     assert " ".join(page_text.align(a, b)) == "<ul> ( li# )+ </ul> ( h# )? p#"
 
 
+def test_each_length_of_vectors_is_searched(spark):
+    made = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [3.0, 0.1, 0.0]), (5, [1.0]), (6, [0.0, 1.0]), (7, [0.0, 1.0, 0.0])]
+    found = vector_graph.near_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6), (7, 0, 7)]
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((150, 16))
