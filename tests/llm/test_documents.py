@@ -152,6 +152,20 @@ def test_long_lines_may_differ_by_more(spark):
     assert found <= want and len(want) > 100 and len(found) >= 0.99 * len(want)
 
 
+def test_texts_of_lines_that_meet_by_chance_are_not_read(spark, monkeypatch):
+    # Made-up lines of the same length that have one pair of words in common, and two that differ by a letter.
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9))
+    texts = [" ".join(["wonderful yesterday", *(word() for _ in range(7))]) for _ in range(40)]
+    texts.append(texts[7][:-1] + "?")
+    written = {}
+    stored = line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, name: written.setdefault(name, stored(rows, name)))
+    found = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.own.doc_id for r in found.filter("n_removed > 0").collect()] == [40]
+    assert written["met-lines"].count() == 2
+
+
 def test_repeated_and_similar_lines_go(spark):
     first = "This notice stands on every page of the site."
     texts = [f"Own words.\n{first}", f"{first}\nMore words.", f"Others.\n  {first.replace('site', 'sites')}\n\nEnd.", "No.", "Yo.", None, ""]
