@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketscope.llm.blocks import LINKS, classes_of, in_blocks, linked_rows, members, stored
@@ -34,8 +34,9 @@ from basketscope.llm.ngram_vectors import unit
 
 SIMILARITY = 0.95
 
-#: Vectors per cluster and per block of a larger one (about), and clusters that each vector goes to.
-SHARD_ROWS = 1500
+#: Vectors per cluster and per block of a larger one (about), and clusters that each vector goes to.  A task
+#: holds all similarities of two blocks, so its memory grows with the square of SHARD_ROWS.
+SHARD_ROWS = 1000
 OVERLAP = 3
 
 #: Centres are chosen from a sample of SAMPLE_ROWS vectors; there are at most MOST_CENTRES.
@@ -194,6 +195,11 @@ def _centres(distinct: DataFrame, n: int) -> np.ndarray:
     return centres
 
 
+def blocks_of(size: Column) -> Column:
+    """Blocks of a cluster, so that neither a whole cluster nor two blocks exceed 2 * SHARD_ROWS by much."""
+    return F.when(size <= 2 * SHARD_ROWS, 1).otherwise(F.ceil(size / SHARD_ROWS))
+
+
 def _links(distinct: DataFrame, centres: np.ndarray, overlap: int, similarity: float) -> DataFrame:
     overlap = min(overlap, len(centres))
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
@@ -210,7 +216,7 @@ def _links(distinct: DataFrame, centres: np.ndarray, overlap: int, similarity: f
     placed = stored(distinct.mapInArrow(assign, "node long, copies long, vector binary, clusters array<long>"), "placed-vectors")
     places = placed.select("*", F.explode("clusters").alias("cluster"))
     sizes = places.groupBy("cluster").agg(F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / (2 * SHARD_ROWS))
+    blocks = blocks_of(F.col("size"))
     shards = in_blocks(places.join(sizes, "cluster"), "cluster", blocks, ["vector"])
     edges = shards.select("members").mapInArrow(_lists, "node long, neighbour long")
     lists = edges.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))

@@ -1,8 +1,9 @@
 """Page text and embedding operators on small inputs made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from basketscope.llm import page_text, vector_graph
+from basketscope.llm import blocks, page_text, vector_graph
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/">Home</a></li>{menu}</ul></nav><div class="cookie-notice">We use cookies</div>
@@ -66,3 +67,10 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     found = vector_graph.near_vectors(frame).collect()
     assert sum(r.n_links for r in found) >= 0.95 * links.sum()
     assert vector_graph.near_vectors(frame.filter("vec_id < 0")).count() == 0
+
+
+def test_two_blocks_of_a_large_cluster_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id as node", "0 as cluster", "1000 as size")
+    shards = blocks.in_blocks(rows, "cluster", vector_graph.blocks_of(F.col("size")), [])
+    assert shards.agg(F.max(F.size("members"))).first()[0] < 300
