@@ -109,7 +109,8 @@ class CurrentTableStore:
         on = [F.col(f"i.{k}") == F.col(f"s.{k}") for k in KEY]
         on.append(F.col("s._stored") >= F.struct(*[F.col(f"i.{c}") for c in ORDER]))
         newer = latest_per_key(incoming.join(stored, on, "left_anti"), KEY, ORDER).select(*STORED_COLUMNS)
-        newer.write.mode("append").partitionBy("area_level", "month").parquet(self.rows_path)
+        # Few tasks write each month's folder, so files don't multiply with the tasks.
+        newer.hint("rebalance", "area_level", "month").write.mode("append").partitionBy("area_level", "month").parquet(self.rows_path)
         return list(parts)
 
     def applied_ids(self) -> set[int]:
@@ -158,7 +159,7 @@ class MonthlySnapshots:
             T.StructType([f for f in self.schema.fields if f.name != "_version"]),
         ).withColumn("_marker", F.lit(True))
         out = data.unionByName(markers).withColumn("_version", F.lit(self.next_version()).cast("long"))
-        out.write.mode("append").partitionBy(*self.partition_cols).parquet(self.path)
+        out.hint("rebalance", *self.partition_cols).write.mode("append").partitionBy(*self.partition_cols).parquet(self.path)
 
     def read(self, key_cols: Sequence[str]) -> DataFrame:
         """Latest version of every unit; ``key_cols`` identify a row within a unit."""

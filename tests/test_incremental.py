@@ -106,3 +106,16 @@ def test_snapshot_of_a_month_that_became_empty(spark, tmp_path):
     assert snaps.read(["district_code", "month", "category"]).count() == 1
     snaps.replace(df.limit(0), [(jan,)])
     assert snaps.read(["district_code", "month", "category"]).count() == 0
+
+
+def test_an_upsert_writes_one_file_per_month(spark, folder, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as with large tables, rows come from many tasks
+    try:
+        store = incremental.CurrentTableStore(spark, str(tmp_path / "store"))
+        store.upsert(curation.union_area_levels(tables.read_small(spark, folder), tables.read_mid(spark, folder)))
+    finally:
+        spark.conf.set(setting, before)
+    months = [os.path.dirname(f) for f in files_under(store.rows_path) if "month=" in f]
+    assert months and len(months) == len(set(months))
