@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketscope import model
 from basketscope.plans import curation
 from basketscope.sources import tables
+from basketscope.sources.workspace import new_work_dir
 
 
 def fill_missing_area_figures(current: DataFrame, areas: DataFrame) -> DataFrame:
@@ -48,7 +49,10 @@ def fill_missing_area_figures(current: DataFrame, areas: DataFrame) -> DataFrame
 def fill_missing_area_figures_job(spark: SparkSession, directory: str) -> DataFrame:
     areas = curation.load_area_lookup(tables.read_area_lookup(spark, directory))
     both = curation.union_area_levels(tables.read_small(spark, directory), tables.read_mid(spark, directory))
-    return fill_missing_area_figures(curation.current_rows(both, model.MEASURE_COLUMNS), areas)
+    # The months and both levels are read from the current rows, so those are written once.
+    path = new_work_dir(spark, "current_rows")
+    curation.current_rows(both, model.MEASURE_COLUMNS).write.parquet(path)
+    return fill_missing_area_figures(spark.read.parquet(path), areas)
 
 
 # -- reference SQL (DuckDB) -------------------------------------------------------
