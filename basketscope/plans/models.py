@@ -24,6 +24,7 @@ from basketscope.functions.months import add_months, parse_month
 from basketscope.plans import curation
 from basketscope.plans.areas import category_mix_per_area
 from basketscope.plans.districts import district_long
+from basketscope.sources.workspace import new_work_dir
 
 
 def basket_profiles(long: DataFrame) -> DataFrame:
@@ -39,12 +40,12 @@ def area_segments(long: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 40
     Returns area_id, segment (0 .. k-1), the distance to the segment's
     centre, and the twelve shares the clustering used.
     """
+    spark = long.sparkSession
     profiles = basket_profiles(long)
     features = VectorAssembler(inputCols=model.CATEGORIES, outputCol="_features").transform(profiles)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="segment")
     fitted = km.fit(features)
     centres = fitted.clusterCenters()
-    spark = long.sparkSession
     centre_rows = [(i, *[float(x) for x in c]) for i, c in enumerate(centres)]
     centre_df = spark.createDataFrame(centre_rows, ["segment", *[f"_c_{c}" for c in model.CATEGORIES]])
     assigned = fitted.transform(features).select("area_id", F.col("segment").cast("int"), *model.CATEGORIES)
@@ -71,7 +72,10 @@ def next_month_forecast(
     """
     keys = ["district_code", "category"]
     m = F.col("month")
-    totals = dlong.groupBy(*keys, "month").agg(F.sum("weight").alias("total_weight"))
+    # Level, season and targets all read the totals, so the sales are summed up once and written.
+    path = new_work_dir(dlong.sparkSession, "district_totals")
+    dlong.groupBy(*keys, "month").agg(F.sum("weight").alias("total_weight")).write.parquet(path)
+    totals = dlong.sparkSession.read.parquet(path)
     train = totals.where(m <= F.lit(train_end))
     targets_start, targets_end = add_months(train_end, 1), add_months(train_end, horizon + 1)
     in_targets = (m >= F.lit(targets_start)) & (m < F.lit(targets_end))
@@ -110,5 +114,5 @@ def area_segments_job(spark: SparkSession, directory: str, k: int = 6):
 
 
 def next_month_forecast_job(spark: SparkSession, directory: str, train_end: str = "2023-09"):
-    current = curation.read_level_current(spark, directory, model.SMALL)
+    current = curation.read_level_current(spark, directory, model.SMALL, columns=["lad15cd", *model.MEASURE_COLUMNS])
     return next_month_forecast(district_long(current), parse_month(train_end))
