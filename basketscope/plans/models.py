@@ -41,7 +41,10 @@ def area_segments(long: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 40
     centre, and the twelve shares the clustering used.
     """
     spark = long.sparkSession
-    profiles = basket_profiles(long)
+    # Fitting and assigning both read the profiles, so the sales are summed up once and written.
+    path = new_work_dir(spark, "basket_profiles")
+    basket_profiles(long).write.parquet(path)
+    profiles = spark.read.parquet(path)
     features = VectorAssembler(inputCols=model.CATEGORIES, outputCol="_features").transform(profiles)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="segment")
     fitted = km.fit(features)

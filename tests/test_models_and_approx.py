@@ -1,6 +1,7 @@
 """Checks without reference SQL: brute force, held-out accuracy and exact recomputation."""
 
 import datetime as dt
+import functools
 import math
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from basketscope import model
 from basketscope.operators.ranking import number_rows
-from basketscope.plans import areas, curation, districts, models
+from basketscope.plans import areas, completion, curation, districts, models
+from tests.deliveries_fixture import write_tables
 from tests.frames import duck_connection
 
 
@@ -102,3 +104,9 @@ def test_segments_separate_obvious_baskets(spark):
     groups = seg.groupby(seg["area_id"].str[1:].astype(int) % 2)["segment"].nunique()
     assert list(groups) == [1, 1]
     assert seg.groupby("segment").size().tolist() == [20, 20]
+
+
+@pytest.mark.parametrize("job", [functools.partial(models.area_segments_job, k=2), models.next_month_forecast_job, completion.fill_missing_area_figures_job])
+def test_sales_are_read_once(spark, tmp_path, job):
+    folder = write_tables(spark, str(tmp_path / "tables"))
+    assert not [f for f in job(spark, folder).inputFiles() if "grocery" in f]
