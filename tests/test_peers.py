@@ -45,3 +45,19 @@ def test_equal_few_and_no_baskets(spark):
     for few in ({"A": [1.0]}, {"A": [1.0], "B": [0.5], "C": [0.5]}):
         check(peers.nearest_profiles(spark.createDataFrame(list(few.items()), schema)).collect(), few, 5)
     assert peers.nearest_profiles(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_equal_baskets_are_compared_in_one_block_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(peers, "BLOCK", 50)
+    monkeypatch.setattr(peers, "new_work_dir", lambda *_: str(tmp_path / "work"))
+    shares = np.random.default_rng(4).dirichlet(np.ones(12), 8).tolist()
+    profiles = {f"A{i}": shares[max(0, i % 30 - 22)] for i in range(1200)}  # one basket is far more common than the others
+    check(peers.nearest_profiles(spark.createDataFrame(list(profiles.items()), "area_id string, profile array<double>")).collect(), profiles, 5)
+    assert spark.read.parquet(str(tmp_path / "work" / "visits")).count() == 0
+
+
+def test_areas_far_from_all_others_have_peers(spark):
+    shares = np.random.default_rng(5).dirichlet(np.ones(12), 600)
+    shares[:6] = np.eye(12)[:6]
+    profiles = {f"A{i}": share for i, share in enumerate(shares.tolist())}
+    check(peers.nearest_profiles(spark.createDataFrame(list(profiles.items()), "area_id string, profile array<double>"), 40).collect(), profiles, 40)
