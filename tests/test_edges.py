@@ -231,3 +231,17 @@ def test_a_column_missing_from_one_file_stops_curation(spark, tmp_path):
     whole.drop("f_fish_weight").write.mode("append").parquet(f"{tmp_path}/grocery_mid.parquet")
     with pytest.raises(tables.SchemaMismatch, match="f_fish_weight"):
         curation.curate_monthly_sales_job(spark, str(tmp_path))
+
+
+def test_plain_numbers_skip_the_trim_and_read_the_same(spark):
+    from pyspark.sql import functions as F
+
+    from basketscope.functions import measures
+
+    # Made-up cells: plain numbers, numbers in other forms, and text that a cast alone might take for a number.
+    cells = {"12": 12.0, "12.": 12.0, "0.25": 0.25, "123456789012345.5": 123456789012345.5, "1234567890123456": 1234567890123456.0,
+             " 3 ": 3.0, "-1": -1.0, ".5": 0.5, "1e3": 1000.0, "1e999": None, "12d": None, "1f": None, "5 ": None, "٣": None, "": None, None: None}
+    found = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", measures.parse_measure("cell").alias("value"))
+    assert {r.cell: r.value for r in found.collect()} == cells
+    plain = spark.range(1).select(F.lit("12.5").rlike(measures.PLAIN_NUMBER), F.lit(" 12.5").rlike(measures.PLAIN_NUMBER))
+    assert tuple(plain.first()) == (True, False)
