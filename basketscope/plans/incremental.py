@@ -102,16 +102,19 @@ class CurrentTableStore:
         keyed = curation.normalised_rows(tagged_raw)
         if parts is None:
             parts = [(r[0], r[1]) for r in keyed.select("area_level", "month").distinct().collect()]
-        if not parts:
-            return []
-        incoming = curation.parse_measures(keyed).select(*STORED_COLUMNS).alias("i")
+        if parts:
+            self.upsert_parsed(curation.parse_measures(keyed), parts)
+        return list(parts)
+
+    def upsert_parsed(self, rows: DataFrame, parts: Sequence[tuple[str, object]]) -> None:
+        """``upsert`` of rows whose codes are normalised and measures parsed already; they belong to ``parts``."""
+        incoming = rows.select(*STORED_COLUMNS).alias("i")
         stored = self.stored_rows(parts).select(*KEY, F.struct(*ORDER).alias("_stored")).alias("s")
         on = [F.col(f"i.{k}") == F.col(f"s.{k}") for k in KEY]
         on.append(F.col("s._stored") >= F.struct(*[F.col(f"i.{c}") for c in ORDER]))
         newer = latest_per_key(incoming.join(stored, on, "left_anti"), KEY, ORDER).select(*STORED_COLUMNS)
         # Few tasks write each month's folder, so files don't multiply with the tasks.
         newer.hint("rebalance", "area_level", "month").write.mode("append").partitionBy("area_level", "month").parquet(self.rows_path)
-        return list(parts)
 
     def applied_ids(self) -> set[int]:
         """Ids recorded as applied (one per delivery: bounded metadata)."""

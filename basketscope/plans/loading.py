@@ -95,16 +95,18 @@ class DeliveryStore:
         logged = self.log().agg(F.max("load_order"), F.max("current_rows")).first()
         known = F.broadcast(self.log().select("delivery_id"))  # one row per delivery
         small, mid = (raw.join(known, "delivery_id", "left_anti").select(*raw.columns) for raw in (small_raw, mid_raw))
-        raw = curation.union_area_levels(small, mid)
-        parts = [tuple(r) for r in raw.select("area_level", "month").distinct().collect()]
+        # The rows are used several times, and parsing their text takes longest, so it is done once.
+        work = new_work_dir(self.spark, "parsed_deliveries")
+        curation.parse_measures(curation.normalised_rows(curation.union_area_levels(small, mid))).write.parquet(work)
+        keyed = self.spark.read.parquet(work)
+        parts = [tuple(r) for r in keyed.select("area_level", "month").distinct().collect()]
         if not parts:
             return
         name = uuid.uuid4().hex
-        orders = load_orders(raw, logged[0] or 0)
+        orders = load_orders(keyed, logged[0] or 0)
         cells = f"{self.path}/quarantine/{name}"
         quality.quarantine_measure_text(small, mid).write.parquet(cells)
 
-        keyed = curation.parse_measures(curation.normalised_rows(raw))
         before = self.rows.stored_rows(parts).join(known, "delivery_id", "left_semi")
         columns = [*KEY, *ORDER, *model.MEASURE_COLUMNS]
         changes = changes_per_delivery(
@@ -114,7 +116,7 @@ class DeliveryStore:
         areas = keyed.select("delivery_id", "area_level", "area_id").distinct()
         unknown = areas.join(level_codes(lookup), ["area_level", "area_id"], "left_anti")
         counted = [
-            raw.groupBy("delivery_id").agg(F.count("*").alias("raw_rows")),
+            keyed.groupBy("delivery_id").agg(F.count("*").alias("raw_rows")),
             self.spark.read.parquet(cells).groupBy("delivery_id").agg(F.count("*").alias("quarantined_cells")),
             unknown.groupBy("delivery_id").agg(F.count("*").alias("unknown_areas")),
         ]
@@ -126,7 +128,7 @@ class DeliveryStore:
         # Compared before the rows below are stored, but written after everything else.
         lines = self.spark.createDataFrame(log.select("delivery_id", "load_order", *COUNTS, "load").collect(), LOG_SCHEMA)
 
-        self.rows.upsert(raw, parts)
+        self.rows.upsert_parsed(keyed, parts)
         months = [(level, month) for level, month in parts if level == model.SMALL]
         if months:
             self.totals.replace(district_monthly_totals(district_long(self.rows.read(months))), [(m,) for _, m in months])

@@ -56,3 +56,11 @@ def test_steps_and_a_stop_give_the_same_tables(spark, tmp_path, monkeypatch):
     steps.load(small, mid, lookup)
     unnamed = lambda store: [[x[:-1] for x in contents(store)[0]], *contents(store)[1:]]
     assert unnamed(steps) == unnamed(whole)
+
+
+def test_measures_are_parsed_once(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, str(tmp_path / "tables"))
+    parsed, parse = [], curation.parse_measures
+    monkeypatch.setattr(curation, "parse_measures", lambda rows: parsed.append(1) or parse(rows))
+    assert loading.load_all_deliveries(spark, folder, str(tmp_path / "store")).count() == 6
+    assert len(parsed) == 1
