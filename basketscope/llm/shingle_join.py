@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketscope.llm.blocks import LINKS, classes_of, in_blocks, linked_rows, local_roots, members, stored
+from basketscope.llm.blocks import LINKS, classes_of, in_blocks, joined_few, linked_rows, local_roots, members, stored
 from basketscope.llm.components import connected_components
 from basketscope.llm.word_hashes import hash_words, mix, pieces, shingle_sets, text_buffer
 
@@ -48,9 +48,6 @@ TOLERANCE = 1e-4
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1 << 19
 
-#: Classes up to this number are broadcast to the scan of the texts (16 bytes each); more are joined.
-BROADCAST_ROWS = 1_000_000
-
 _FACTORS = np.random.default_rng(80).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -207,8 +204,7 @@ def near_duplicates(
 
     alike = families.union(families.select("root", "root").distinct()).toDF("node", "family").join(classes, "node")
     alike = stored(alike, "family-members")
-    small = alike.count() <= BROADCAST_ROWS
-    sets = texts.join(F.broadcast(alike) if small else alike, "doc").select("node", "family", "copies", "text")
+    sets = joined_few(texts, alike, ["doc"], alike.count()).select("node", "family", "copies", "text")
     sets = stored(
         sets.mapInArrow(_shingled, "node long, family long, copies long, n long, shingles binary").dropDuplicates(["node"]),
         "shingle-sets",

@@ -9,7 +9,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
-from basketscope.llm import bpe, language_id, language_model, line_dedup, packing, quality_rules, quality_votes, shingle_join
+from basketscope.llm import blocks, bpe, language_id, language_model, line_dedup, packing, quality_rules, quality_votes, shingle_join
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -166,6 +166,32 @@ def test_texts_of_lines_that_meet_by_chance_are_not_read(spark, monkeypatch):
     assert written["met-lines"].count() == 2
 
 
+def test_long_lines_with_two_common_pairs_of_words_are_not_read(spark, monkeypatch):
+    # Made-up lines of the same length that share two pairs of words, and two that differ by a letter.
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9))
+    texts = [" ".join(["wonderful yesterday tomorrow", *(word() for _ in range(27))]) for _ in range(12)]
+    texts.append(texts[7][:-1] + "?")
+    written = {}
+    stored = line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, name: written.setdefault(name, stored(rows, name)))
+    found = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.own.doc_id for r in found.filter("n_removed > 0").collect()] == [12]
+    assert written["met-lines"].count() == 2
+
+
+def test_a_scan_leaves_out_texts_that_no_row_needs(spark, docs, monkeypatch):
+    texts = spark.range(-5000, 5000).selectExpr("id as doc", "cast(id as string) as text")
+    wanted = spark.createDataFrame([(i, i * i) for i in range(-300, 300, 3)], "doc long, square long")
+    read = blocks.possibly_wanted(texts, wanted, ["doc"], 200)
+    assert read.columns == texts.columns and read.count() < 1500 and read.join(wanted, "doc").count() == 200
+    results = lambda: [sorted(map(str, f(docs).collect())) for f in (line_dedup.dedup_lines, shingle_join.near_duplicates)]
+    whole = results()
+    for module in (blocks, line_dedup):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", -1)
+    assert results() == whole
+
+
 def test_repeated_and_similar_lines_go(spark):
     first = "This notice stands on every page of the site."
     texts = [f"Own words.\n{first}", f"{first}\nMore words.", f"Others.\n  {first.replace('site', 'sites')}\n\nEnd.", "No.", "Yo.", None, ""]
